@@ -59,3 +59,16 @@ def top_authors_job(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFr
                 F.coalesce("posts", F.lit(0)).cast("long").alias("posts"),
                 F.coalesce("mentioned_by", F.lit(0)).cast("long").alias("mentioned_by"))
     )
+
+
+def read_posts_job(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Write the posts as JSON lines, read them back with an explicit schema, quarantine bad lines."""
+    from socialrank.session import work_path
+    from socialrank.sources import posts as ps
+    from socialrank.sources import storage
+
+    work_dir = work_dir or work_path(spark, "read_posts", unique=True)
+    ps.write_posts_jsonl(_posts(spark, tables_dir), f"{work_dir}/posts.jsonl")
+    good, bad = ps.read_posts_jsonl(spark, f"{work_dir}/posts.jsonl")
+    storage.write_version(bad, f"{work_dir}/quarantine")
+    return good
