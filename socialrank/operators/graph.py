@@ -9,10 +9,10 @@ current round.  The loop runs on the driver, which only reads a convergence flag
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from socialrank.session import ensure_checkpoint_dir
+from socialrank.session import ensure_checkpoint_dir, work_path
 
 
 def build_adjacency(edges: DataFrame) -> DataFrame:
@@ -48,10 +48,60 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _spread(wedges: DataFrame, values: DataFrame, value: str) -> DataFrame:
-    """(dst, s): Σ value(src) × weight over edges whose src has a value."""
-    joined = wedges.join(values.withColumnRenamed("id", "src"), "src")
-    return joined.groupBy("dst").agg(F.sum(F.col(value) * F.col("weight")).alias("s"))
+def materialize(df: DataFrame, *metrics) -> tuple[DataFrame, dict]:
+    """Write ``df`` once to the shared checkpoint folder and read it back, cutting lineage.
+
+    ``metrics`` (aggregate columns) are computed by the same job through an Observation,
+    so a round and its convergence test cost one pass.
+    """
+    spark = df.sparkSession
+    path = work_path(spark, "rounds", unique=True)
+    obs = Observation() if metrics else None
+    if obs is not None:
+        df = df.observe(obs, *metrics)
+    df.write.parquet(path)
+    return spark.read.parquet(path), (obs.get if obs is not None else {})
+
+
+class PartitionedEdges:
+    """Weighted edges laid out once for many rounds of rank propagation.
+
+    Edges of ordinary sources are hash-partitioned by src and checkpointed with that
+    partitioning, so each round shuffles only the (smaller) rank table to meet them.  A hot
+    source - one holding more than 1/(4·partitions) of all edges - would put its edges in one
+    task; those edges are spread round-robin instead and meet the ranks of the hot sources by
+    broadcast.  There are at most 4·partitions hot sources, so that broadcast is bounded.
+    """
+
+    def __init__(self, wedges: DataFrame):
+        spark = wedges.sparkSession
+        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        wedges = _checkpoint(wedges)
+        total = wedges.count()
+        limit = max(1, total // (4 * n))
+        deg = wedges.groupBy("src").agg(F.count(F.lit(1)).alias("_deg"))
+        self.hot_ids = _checkpoint(deg.filter(F.col("_deg") > limit).select("src"))
+        self.has_hot = not self.hot_ids.isEmpty()
+        adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+        # the checkpoint keeps a hash partitioning only when planned without adaptive changes
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        try:
+            cold = wedges.join(F.broadcast(self.hot_ids), "src", "left_anti") if self.has_hot else wedges
+            self.cold = _checkpoint(cold.repartition(n, "src"))
+            self.hot = (_checkpoint(wedges.join(F.broadcast(self.hot_ids), "src").repartition(n))
+                        if self.has_hot else None)
+        finally:
+            spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+    def spread(self, values: DataFrame, value: str) -> DataFrame:
+        """(dst, s): Σ value(src) × weight over edges whose src has a value."""
+        vals = values.withColumnRenamed("id", "src")
+        parts = self.cold.join(vals, "src").select("dst", (F.col(value) * F.col("weight")).alias("c"))
+        if self.has_hot:
+            hot_vals = F.broadcast(vals.join(F.broadcast(self.hot_ids), "src"))
+            parts = parts.unionByName(
+                self.hot.join(hot_vals, "src").select("dst", (F.col(value) * F.col("weight")).alias("c")))
+        return parts.groupBy("dst").agg(F.sum("c").alias("s"))
 
 
 def pagerank(
@@ -92,16 +142,16 @@ def pagerank_from(
 
 
 def _iterate(wedges: DataFrame, ranks: DataFrame, n: int, d: float, eps: float, max_iter: int) -> DataFrame:
-    wedges = _checkpoint(wedges)
+    edges = PartitionedEdges(wedges)
     for _ in range(max_iter):
-        new = _checkpoint(
-            _spread(wedges, ranks, "rank").select(
-                F.col("dst").alias("id"), (F.lit(d) * F.col("s") + F.lit((1 - d) / n)).alias("rank"))
-        )
-        moved = new.join(ranks.withColumnRenamed("rank", "old"), "id").filter(
-            F.abs(F.col("rank") - F.col("old")) > eps)
-        ranks = new
-        if moved.isEmpty():
+        new = edges.spread(ranks, "rank").select(
+            F.col("dst").alias("id"), (F.lit(d) * F.col("s") + F.lit((1 - d) / n)).alias("rank"))
+        # vertices ranked before and after: the largest move decides convergence
+        both = new.join(ranks.withColumnRenamed("rank", "_old"), "id", "left")
+        moved = F.max(F.abs(F.col("rank") - F.col("_old"))).alias("moved")
+        ranks, seen = materialize(both.select("id", "rank", "_old"), moved)
+        ranks = ranks.select("id", "rank")
+        if seen["moved"] is None or seen["moved"] <= eps:
             break
     return ranks
 
@@ -128,7 +178,7 @@ def delta_pagerank(
     if threshold is None:
         threshold = 1e-4 / n
     edges = adj.select("src", F.explode("targets").alias("dst"))
-    wedges = _checkpoint(weighted_edges(edges))
+    wedges = PartitionedEdges(weighted_edges(edges))
     sends = edges.join(adj.select("src", "deg"), "src").select(
         F.col("dst").alias("id"), (F.lit(d / n) / F.col("deg")).alias("v")
     ).unionByName(adj.select(F.col("src").alias("id"), F.lit((1 - d) / n).alias("v")))
@@ -137,7 +187,7 @@ def delta_pagerank(
     survived = []
     for _ in range(max_iter):
         deltas = _checkpoint(
-            _spread(wedges, deltas, "delta").select(F.col("dst").alias("id"), (F.lit(d) * F.col("s")).alias("delta"))
+            wedges.spread(deltas, "delta").select(F.col("dst").alias("id"), (F.lit(d) * F.col("s")).alias("delta"))
             .filter(F.abs("delta") > threshold)
         )
         if deltas.isEmpty():

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from socialrank.operators.graph import _checkpoint
+from socialrank.operators.graph import PartitionedEdges, _checkpoint
 
 
 def distinct_posts(posts: DataFrame) -> DataFrame:
@@ -77,15 +77,14 @@ def mention_authority(
         ranks = spark.createDataFrame([], "id bigint, rank double")
     else:
         out = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-        wedges = _checkpoint(edges.join(out, "src").select("src", "dst", (1.0 / F.col("deg")).alias("weight")))
+        wedges = PartitionedEdges(edges.join(out, "src").select("src", "dst", (1.0 / F.col("deg")).alias("weight")))
         ranks = _checkpoint(ends.select("id", F.lit(1.0 / m).alias("rank")))
         base = alpha / m
         done = 0
         while done < max_iter:
             prev = ranks
             for _ in range(min(check_every, max_iter - done)):
-                got = wedges.join(ranks.withColumnRenamed("id", "src"), "src").groupBy("dst").agg(
-                    F.sum(F.col("rank") * F.col("weight")).alias("s"))
+                got = wedges.spread(ranks, "rank")
                 ranks = ends.join(got.withColumnRenamed("dst", "id"), "id", "left").select(
                     "id", (F.lit(base) + F.lit(1 - alpha) * F.coalesce(F.col("s"), F.lit(0.0))).alias("rank"))
                 done += 1

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the queries whose result plain SQL can state.
+"""Expected-result SQL (DuckDB dialect) for the queries whose result plain SQL can state.
 
 Each ``<query>.sql`` file beside the plan modules computes that query's result from the
 crawl tables registered as views under their names; the tests compare the Spark jobs with it.
