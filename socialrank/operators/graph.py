@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from socialrank.session import ensure_checkpoint_dir, work_path
+from socialrank.session import ensure_checkpoint_dir
 
 
 def build_adjacency(edges: DataFrame) -> DataFrame:
@@ -49,18 +49,16 @@ def _checkpoint(df: DataFrame) -> DataFrame:
 
 
 def materialize(df: DataFrame, *metrics) -> tuple[DataFrame, dict]:
-    """Write ``df`` once to the shared checkpoint folder and read it back, cutting lineage.
+    """Checkpoint ``df`` to the shared checkpoint folder, cutting lineage, and observe metrics.
 
     ``metrics`` (aggregate columns) are computed by the same job through an Observation,
     so a round and its convergence test cost one pass.
     """
-    spark = df.sparkSession
-    path = work_path(spark, "rounds", unique=True)
     obs = Observation() if metrics else None
     if obs is not None:
         df = df.observe(obs, *metrics)
-    df.write.parquet(path)
-    return spark.read.parquet(path), (obs.get if obs is not None else {})
+    out = _checkpoint(df)
+    return out, (obs.get if obs is not None else {})
 
 
 class PartitionedEdges:
@@ -68,9 +66,10 @@ class PartitionedEdges:
 
     Edges of ordinary sources are hash-partitioned by src and checkpointed with that
     partitioning, so each round shuffles only the (smaller) rank table to meet them.  A hot
-    source - one holding more than 1/(4·partitions) of all edges - would put its edges in one
-    task; those edges are spread round-robin instead and meet the ranks of the hot sources by
-    broadcast.  There are at most 4·partitions hot sources, so that broadcast is bounded.
+    source - one holding more edges than an average partition (1/partitions of all edges) -
+    would overload its task; its edges are spread round-robin instead and meet the ranks of
+    the hot sources by broadcast.  There are at most ``partitions`` hot sources, so that
+    broadcast is bounded.
     """
 
     def __init__(self, wedges: DataFrame):
@@ -78,7 +77,7 @@ class PartitionedEdges:
         n = int(spark.conf.get("spark.sql.shuffle.partitions"))
         wedges = _checkpoint(wedges)
         total = wedges.count()
-        limit = max(1, total // (4 * n))
+        limit = max(1, total // n)
         deg = wedges.groupBy("src").agg(F.count(F.lit(1)).alias("_deg"))
         self.hot_ids = _checkpoint(deg.filter(F.col("_deg") > limit).select("src"))
         self.has_hot = not self.hot_ids.isEmpty()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from socialrank.operators.graph import PartitionedEdges, _checkpoint
+from socialrank.operators.graph import PartitionedEdges, _checkpoint, materialize
 
 
 def distinct_posts(posts: DataFrame) -> DataFrame:
@@ -59,15 +59,15 @@ def preview_inlinks(neighbors: DataFrame, n: int = 100) -> DataFrame:
 
 def mention_authority(
     edges: DataFrame, users: DataFrame | None = None, alpha: float = 0.1, tol: float = 1e-9,
-    max_iter: int = 200, check_every: int = 5,
+    max_iter: int = 200,
 ) -> DataFrame:
     """PageRank with teleport ``alpha`` over the mention graph, iterated to its fixed point.
 
     r(v) = α/m + (1 − α)·Σ r(u)/out(u) over users u mentioning v; m counts users at either
     end of an edge, out(u) the users u mentions.  Rank of users who mention nobody is not
-    passed on.  Iterates until the largest change is below ``tol`` (checked every
-    ``check_every`` rounds, with a checkpoint each time).  Users of ``users`` outside the
-    graph get 0.  Returns (user_id, rank).
+    passed on.  Each round is written once to the checkpoint folder, and the largest change
+    is observed in the same pass; iteration stops when it is below ``tol``.  Users of
+    ``users`` outside the graph get 0.  Returns (user_id, rank).
     """
     spark = edges.sparkSession
     ends = edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id"))).distinct()
@@ -80,18 +80,14 @@ def mention_authority(
         wedges = PartitionedEdges(edges.join(out, "src").select("src", "dst", (1.0 / F.col("deg")).alias("weight")))
         ranks = _checkpoint(ends.select("id", F.lit(1.0 / m).alias("rank")))
         base = alpha / m
-        done = 0
-        while done < max_iter:
-            prev = ranks
-            for _ in range(min(check_every, max_iter - done)):
-                got = wedges.spread(ranks, "rank")
-                ranks = ends.join(got.withColumnRenamed("dst", "id"), "id", "left").select(
-                    "id", (F.lit(base) + F.lit(1 - alpha) * F.coalesce(F.col("s"), F.lit(0.0))).alias("rank"))
-                done += 1
-            ranks = _checkpoint(ranks)
-            change = ranks.join(prev.withColumnRenamed("rank", "old"), "id").agg(
-                F.max(F.abs(F.col("rank") - F.col("old")))).first()[0]
-            if change is None or change < tol:
+        for _ in range(max_iter):
+            got = wedges.spread(ranks, "rank").withColumnRenamed("dst", "id")
+            # the previous ranks hold every graph user, so one join gives new rank and change
+            both = ranks.withColumnRenamed("rank", "_old").join(got, "id", "left").select(
+                "id", "_old", (F.lit(base) + F.lit(1 - alpha) * F.coalesce(F.col("s"), F.lit(0.0))).alias("rank"))
+            ranks, seen = materialize(both, F.max(F.abs(F.col("rank") - F.col("_old"))).alias("change"))
+            ranks = ranks.select("id", "rank")
+            if seen["change"] is None or seen["change"] < tol:
                 break
     ranks = ranks.withColumnRenamed("id", "user_id")
     if users is None:
