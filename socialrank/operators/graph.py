@@ -205,19 +205,19 @@ def delta_pagerank(
 def hop_distance(seeds: DataFrame, edges: DataFrame, max_hops: int | None = None) -> DataFrame:
     """Least number of directed edges from any seed: (id, hops), seeds at 0.
 
-    Breadth-first: each round joins the newest layer to the edges and keeps vertices not
-    reached before.  The reached set is stored once per layer, never rewritten.
+    Breadth-first: each round sends the newest layer along the edges and keeps vertices not
+    reached before.  Edges are laid out once (pinned by src, hot sources split), so a round
+    shuffles only the layer; the reached set is the union of stored layers, never rewritten.
     """
     ensure_checkpoint_dir(seeds.sparkSession)
-    out = edges.select("src", "dst").distinct()
-    out = _checkpoint(out)
+    out = PartitionedEdges(edges.select("src", "dst").distinct().withColumn("weight", F.lit(1.0)))
     layer = _checkpoint(seeds.select(F.col("id")).distinct())
     layers = [layer.withColumn("hops", F.lit(0))]
     reached = layer
     hop = 0
     while max_hops is None or hop < max_hops:
         hop += 1
-        nxt = layer.withColumnRenamed("id", "src").join(out, "src").select(F.col("dst").alias("id")).distinct()
+        nxt = out.spread(layer.withColumn("one", F.lit(1.0)), "one").select(F.col("dst").alias("id"))
         nxt = _checkpoint(nxt.join(reached, "id", "left_anti"))
         if nxt.isEmpty():
             break
