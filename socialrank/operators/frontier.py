@@ -20,9 +20,22 @@ def inject_seeds(seeds: DataFrame, prefix: str = DEFAULT_PREFIX, id_col: str = "
     return seeds.select(id_col).distinct().select(id_col, profile_uri(id_col, prefix).alias("uri"))
 
 
-def distinct_fetches(fetches: DataFrame) -> DataFrame:
-    """Fetch messages with at-least-once repeats removed (same fetch_seq is the same message)."""
-    return fetches.dropDuplicates(["fetch_seq"])
+def distinct_fetches(fetches: DataFrame, *columns) -> DataFrame:
+    """Fetch messages with at-least-once repeats removed.
+
+    Rows with the same fetch_seq are whole copies of one message, so the distinct projected
+    rows are the distinct messages.  Projecting first keeps large fields (the raw profile
+    JSON) out of the scan and the shuffle.
+    """
+    if columns:
+        fetches = fetches.select(*columns)
+    return fetches.distinct()
+
+
+def link_view(fetches: DataFrame, *keep: str) -> DataFrame:
+    """The distinct fetch messages reduced to what link extraction reads."""
+    profile = F.struct(F.col("profile.id").alias("id"), F.col("profile.friends").alias("friends"))
+    return distinct_fetches(fetches, "fetch_seq", "uri", "status", *keep, profile.alias("profile"))
 
 
 def successful_profiles(fetches: DataFrame) -> DataFrame:

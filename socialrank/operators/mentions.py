@@ -8,9 +8,14 @@ from pyspark.sql import functions as F
 from socialrank.operators.graph import PartitionedEdges, _checkpoint, materialize
 
 
-def distinct_posts(posts: DataFrame) -> DataFrame:
-    """Posts with repeated rows removed (rows equal in id are copies)."""
-    return posts.dropDuplicates(["id"])
+def distinct_posts(posts: DataFrame, *columns: str) -> DataFrame:
+    """Posts with repeated rows removed (rows equal in id are whole copies).
+
+    Projecting ``columns`` first keeps unneeded fields out of the shuffle.
+    """
+    if columns:
+        posts = posts.select(*columns)
+    return posts.distinct()
 
 
 def user_directory(posts: DataFrame) -> DataFrame:
@@ -19,7 +24,7 @@ def user_directory(posts: DataFrame) -> DataFrame:
     Sightings are ordered by (post id, position) with the author at position 0 and mentions
     after it; self-mentions are not sightings.  One aggregate with max_by, no window.
     """
-    p = distinct_posts(posts)
+    p = distinct_posts(posts, "id", "user", "entities")
     authors = p.select(F.col("user.id").alias("user_id"), F.col("user.screen_name").alias("name"),
                        F.col("id").alias("post"), F.lit(0).alias("pos"))
     mentions = p.select(F.col("id").alias("post"), F.col("user.id").alias("author"),
@@ -98,7 +103,7 @@ def mention_authority(
 
 def post_authority(posts: DataFrame, authority: DataFrame) -> DataFrame:
     """(post_id, author_id, authority) per distinct post; 0 when the author has no rank."""
-    p = distinct_posts(posts).select(F.col("id").alias("post_id"), F.col("user.id").alias("author_id"))
+    p = distinct_posts(posts, "id", F.col("user.id").alias("author_id")).withColumnRenamed("id", "post_id")
     a = authority.select(F.col("user_id").alias("author_id"), F.col("rank"))
     return p.join(a, "author_id", "left").select(
         "post_id", "author_id", F.coalesce(F.col("rank"), F.lit(0.0)).alias("authority"))

@@ -22,7 +22,7 @@ HLL_LG_K = 14
 def approx_latency_quantiles(replies: DataFrame, duration: str = "1 hour",
                              ps: tuple[int, ...] = (50, 95, 99)) -> DataFrame:
     """Per endpoint and window: exact reply count and approximate percentiles of latency_ms."""
-    r = replies.dropDuplicates(["reply_id"])
+    r = replies.select("reply_id", "endpoint", "latency_ms", "replied_ts").distinct()
     q = F.percentile_approx("latency_ms", [p / 100.0 for p in ps], QUANTILE_ACCURACY)
     out = r.groupBy("endpoint", F.window("replied_ts", duration).alias("w")).agg(
         F.count(F.lit(1)).alias("replies"), q.alias("q"))

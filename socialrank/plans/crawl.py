@@ -156,19 +156,19 @@ def last_crawl_time_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def extract_outlinks_job(spark: SparkSession, tables_dir: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """Every friend link of the distinct ok fetches as an edge with the friend's URI."""
-    return fr.extract_outlinks(fr.distinct_fetches(Tables(spark, tables_dir).fetch_log), prefix)
+    return fr.extract_outlinks(fr.link_view(Tables(spark, tables_dir).fetch_log), prefix)
 
 
 def filter_unseen_job(spark: SparkSession, tables_dir: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """Friend links whose URI is not in the visited set."""
     t = Tables(spark, tables_dir)
-    return fr.filter_unseen(fr.extract_outlinks(fr.distinct_fetches(t.fetch_log), prefix), t.visited_uris)
+    return fr.filter_unseen(fr.extract_outlinks(fr.link_view(t.fetch_log), prefix), t.visited_uris)
 
 
 def parse_fetches_batch(spark: SparkSession, tables_dir: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """The parse job over a whole fetch log: links to URIs neither visited before nor fetched."""
     t = Tables(spark, tables_dir)
-    fetches = fr.distinct_fetches(t.fetch_log)
+    fetches = fr.link_view(t.fetch_log, "crawl_ts")
     seen = t.visited_uris.select("uri").unionByName(fr.visited_uris_of(fetches).select("uri"))
     return fr.filter_unseen(fr.extract_outlinks(fetches, prefix), seen)
 

@@ -50,7 +50,7 @@ def top_authors_job(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFr
     users = mn.user_directory(posts)
     ranks = mn.mention_authority(edges, users)
     top = mn.top_by_rank(ranks, "rank", "user_id", k)
-    written = mn.distinct_posts(posts).groupBy(F.col("user.id").alias("user_id")).agg(
+    written = mn.distinct_posts(posts, "id", F.col("user.id").alias("user_id")).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("posts"))
     mentioned = edges.groupBy(F.col("dst").alias("user_id")).agg(F.count(F.lit(1)).alias("mentioned_by"))
     return (

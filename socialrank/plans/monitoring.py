@@ -40,7 +40,7 @@ def top_fetched_uris_by_count_job(spark: SparkSession, tables_dir: str, k: int =
 def unseen_links_timed(spark: SparkSession, tables_dir: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """Unvisited friend links of ok fetches, each timed by its fetch's crawl_ts."""
     t = Tables(spark, tables_dir)
-    fetches = fr.distinct_fetches(t.fetch_log)
+    fetches = fr.link_view(t.fetch_log, "crawl_ts")
     seen = t.visited_uris.select("uri").unionByName(fr.visited_uris_of(fetches).select("uri"))
     return fr.filter_unseen(fr.extract_outlinks(fetches, prefix, keep=("crawl_ts",)), seen)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from socialrank.functions.text import ASCII_TERM, UNICODE_TERM
 from socialrank.operators import mentions as mn
@@ -20,7 +21,7 @@ class Index:
     def __init__(self, spark: SparkSession, tables_dir: str, pattern: str = ASCII_TERM):
         self.spark = spark
         t = Tables(spark, tables_dir)
-        self.posts = mn.distinct_posts(t.posts)
+        self.posts = mn.distinct_posts(t.posts.select("id", "text", "user"))
         self.queries = t.search_queries
         self.pattern = pattern
 
@@ -90,15 +91,33 @@ def search_hits_paged_job(spark: SparkSession, tables_dir: str, page_size: int =
         "score", F.floor((F.col("position") - 1) / page_size).cast("long").alias("page"))
 
 
+def _field_text(schema: T.StructType, path: str):
+    """The column at a dotted ``path`` as text (JSON for nested values), or None when absent."""
+    dtype: T.DataType = schema
+    for part in path.split("."):
+        if not isinstance(dtype, T.StructType) or part not in dtype.fieldNames():
+            return None
+        dtype = dtype[part].dataType
+    col = F.col(path)
+    if isinstance(dtype, (T.StructType, T.ArrayType, T.MapType)):
+        return F.to_json(col)
+    return col.cast("string")
+
+
 def hit_field_job(spark: SparkSession, tables_dir: str, field: str = "user.screen_name",
                   default: str = "-") -> DataFrame:
-    """For every hit, one dotted field of the matching post as text, or ``default``."""
+    """For every hit, one dotted field of the matching post as text, or ``default``.
+
+    Only the post id and that field are read from the posts table.
+    """
     ix = Index(spark, tables_dir)
     hits = ix.scores().select("query_id", "doc_id")
-    as_json = ix.posts.select(F.col("id").alias("doc_id"), F.to_json(F.struct(*ix.posts.columns)).alias("_j"))
-    value = F.get_json_object("_j", "$." + field)
-    return hits.join(as_json, "doc_id", "left").select(
-        "query_id", F.col("doc_id").cast("string").alias("id"), F.coalesce(value, F.lit(default)).alias("value"))
+    posts = Tables(spark, tables_dir).posts
+    value = _field_text(posts.schema, field)
+    values = posts.select(F.col("id").alias("doc_id"),
+                          (value if value is not None else F.lit(None).cast("string")).alias("_v")).distinct()
+    return hits.join(values, "doc_id", "left").select(
+        "query_id", F.col("doc_id").cast("string").alias("id"), F.coalesce("_v", F.lit(default)).alias("value"))
 
 
 def search_posts_job(spark: SparkSession, tables_dir: str, k: int = 50, index_dir: str | None = None) -> DataFrame:
@@ -112,7 +131,8 @@ def search_posts_job(spark: SparkSession, tables_dir: str, k: int = 50, index_di
     idf_path = storage.write_version(ix.idf(), f"{index_dir}/idf")
     vec_path = storage.write_version(sx.tfidf_vectors(ix.tf(), spark.read.parquet(idf_path)), f"{index_dir}/vectors")
     posts = ix.posts
-    ranks = mn.mention_authority(mn.mention_edges(posts), mn.user_directory(posts))
+    everything = Tables(spark, tables_dir).posts
+    ranks = mn.mention_authority(mn.mention_edges(everything), mn.user_directory(everything))
     auth_path = storage.write_version(mn.post_authority(posts, ranks), f"{index_dir}/authority")
     idf, vectors, auth = (spark.read.parquet(p) for p in (idf_path, vec_path, auth_path))
     scores = sx.cosine_scores(sx.query_vectors(ix.queries, idf), vectors)
