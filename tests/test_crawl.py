@@ -230,3 +230,23 @@ def test_hop_distance_of_crawl_graph_matches_bfs(spark):
                     nxt.append(v)
         layer = nxt
     assert got == dist
+
+
+def test_inject_twice_publishes_each_seed_once(spark, tmp_path):
+    from socialrank import schemas
+    from socialrank.sources import storage
+
+    topic = str(tmp_path / "frontier")
+    crawl.inject_seeds_job(spark, data_dir("odd"), frontier_dir=topic)
+    crawl.inject_seeds_job(spark, data_dir("odd"), frontier_dir=topic)
+    published = storage.read_topic(spark, topic, schemas.FRONTIER)
+    seeds = table("seed_ids", "odd")["seed_id"].nunique()
+    assert published.count() == seeds == published.select("uri").distinct().count()
+    assert published.select("entry_seq").distinct().count() == seeds
+
+
+def test_pagerank_lines_round_trip(spark, tmp_path):
+    out = str(tmp_path / "ranks")
+    ranks = {r["id"]: r["rank"] for r in graph.pagerank_files_job(spark, data_dir(SMALL), out_dir=out).collect()}
+    lines = [r["value"].split(" ") for r in spark.read.text(out).collect()]
+    assert {int(a): float(b) for a, b in lines} == ranks
