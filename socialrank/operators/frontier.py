@@ -98,3 +98,16 @@ def queued_never_fetched(frontier: DataFrame, fetches: DataFrame) -> DataFrame:
     )
     fetched = fetches.select("uri").distinct()  # partial aggregation shrinks hot URIs first
     return queued.join(fetched, "uri", "left_anti")
+
+
+def frontier_ticks(frontier: DataFrame) -> DataFrame:
+    """One 1 per frontier message; summing it gives the frontier size (works on streams)."""
+    return frontier.select(F.lit(1).alias("one"))
+
+
+def project_uris(fetches: DataFrame, view: str | None = None) -> DataFrame:
+    """The fetch messages as a one-column table of URIs, optionally registered as a SQL view."""
+    uris = fetches.select("uri")
+    if view:
+        uris.createOrReplaceTempView(view)
+    return uris

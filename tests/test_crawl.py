@@ -250,3 +250,22 @@ def test_pagerank_lines_round_trip(spark, tmp_path):
     ranks = {r["id"]: r["rank"] for r in graph.pagerank_files_job(spark, data_dir(SMALL), out_dir=out).collect()}
     lines = [r["value"].split(" ") for r in spark.read.text(out).collect()]
     assert {int(a): float(b) for a, b in lines} == ranks
+
+
+def test_live_fetch_with_an_in_process_transport(spark):
+    from socialrank.operators.fetch import assemble_fetches, fetch_live
+
+    # a made-up API answering from a dict, standing in for a remote service in this test
+    def transport(user_id, endpoint, url):
+        if user_id == 13:
+            return 500, "Internal Server Error"
+        if endpoint == "friends.get":
+            return 200, '{"response":[2,3,3]}'
+        return 200, '{"response":[{"id":%d,"first_name":"Ann","last_name":"Lee"}]}' % user_id
+
+    frontier = spark.createDataFrame([(1, "sn://id7"), (2, "sn://id13"), (3, "sn://idx")], "entry_seq long, uri string")
+    replies = fetch_live(frontier, transport)
+    assert replies.count() == 4
+    out = {r["entry_seq"]: (r["status"], r["name"], r["friends"])
+           for r in assemble_fetches(frontier, replies).collect()}
+    assert out == {1: ("ok", "Ann Lee", [2, 3, 3]), 2: ("error", None, None), 3: ("error", None, None)}
