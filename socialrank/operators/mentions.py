@@ -63,7 +63,7 @@ def preview_inlinks(neighbors: DataFrame, n: int = 100) -> DataFrame:
 
 
 def mention_authority(
-    edges: DataFrame, users: DataFrame | None = None, alpha: float = 0.1, tol: float = 1e-9,
+    edges: DataFrame, users: DataFrame | None = None, alpha: float = 0.1, rel_tol: float = 1e-4,
     max_iter: int = 200,
 ) -> DataFrame:
     """PageRank with teleport ``alpha`` over the mention graph, iterated to its fixed point.
@@ -71,7 +71,10 @@ def mention_authority(
     r(v) = α/m + (1 − α)·Σ r(u)/out(u) over users u mentioning v; m counts users at either
     end of an edge, out(u) the users u mentions.  Rank of users who mention nobody is not
     passed on.  Each round is written once to the checkpoint folder, and the largest change
-    is observed in the same pass; iteration stops when it is below ``tol``.  Users of
+    is observed in the same pass.  Iteration stops when that change is below
+    ``rel_tol`` × α/m, the smallest possible rank: the update contracts by (1 − α), so the
+    remaining error is at most (1 − α)/α times the last change, which keeps every rank within
+    about 10 × ``rel_tol`` of the fixed point, relatively, at any graph size.  Users of
     ``users`` outside the graph get 0.  Returns (user_id, rank).
     """
     spark = edges.sparkSession
@@ -92,7 +95,7 @@ def mention_authority(
                 "id", "_old", (F.lit(base) + F.lit(1 - alpha) * F.coalesce(F.col("s"), F.lit(0.0))).alias("rank"))
             ranks, seen = materialize(both, F.max(F.abs(F.col("rank") - F.col("_old"))).alias("change"))
             ranks = ranks.select("id", "rank")
-            if seen["change"] is None or seen["change"] < tol:
+            if seen["change"] is None or seen["change"] < rel_tol * base:
                 break
     ranks = ranks.withColumnRenamed("id", "user_id")
     if users is None:

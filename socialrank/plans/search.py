@@ -123,13 +123,16 @@ def hit_field_job(spark: SparkSession, tables_dir: str, field: str = "user.scree
 def search_posts_job(spark: SparkSession, tables_dir: str, k: int = 50, index_dir: str | None = None) -> DataFrame:
     """Top k posts per query by cosine, re-ordered with author authority breaking ties.
 
-    The idf table, post vectors and post authority are built once and stored as versions of
-    ``index_dir``; the whole query table is then answered with one join on term.
+    Term frequencies, the idf table, post vectors and post authority are built once and
+    stored as versions of ``index_dir``; the whole query table is then answered with one
+    join on term.
     """
     ix = Index(spark, tables_dir)
     index_dir = index_dir or work_path(spark, "search_index", unique=True)
-    idf_path = storage.write_version(ix.idf(), f"{index_dir}/idf")
-    vec_path = storage.write_version(sx.tfidf_vectors(ix.tf(), spark.read.parquet(idf_path)), f"{index_dir}/vectors")
+    # term frequencies are stored first, so the text is tokenized once for idf and vectors
+    tf = spark.read.parquet(storage.write_version(ix.tf(), f"{index_dir}/tf"))
+    idf_path = storage.write_version(sx.inverse_doc_frequencies(tf, ix.n_docs()), f"{index_dir}/idf")
+    vec_path = storage.write_version(sx.tfidf_vectors(tf, spark.read.parquet(idf_path)), f"{index_dir}/vectors")
     posts = ix.posts
     everything = Tables(spark, tables_dir).posts
     ranks = mn.mention_authority(mn.mention_edges(everything), mn.user_directory(everything))

@@ -94,3 +94,24 @@ def test_tokenizers(spark):
     assert ascii_terms == [["bob", "hi"], [], ["f", "r"], []]
     uni = [r[0] for r in df.select(tokens("t", UNICODE_TERM)).collect()]
     assert uni == [["bob", "hi"], [], ["für"], ["привет", "мир"]]
+
+
+def test_authority_on_real_posts_matches_linear_solve(spark):
+    from socialrank.plans import mentions as plan
+    from tests.conftest import data_dir
+
+    got = {r["user_id"]: r["rank"] for r in plan.mention_authority_job(spark, data_dir("sf0.01")).collect()}
+    edges = [(r["src"], r["dst"]) for r in plan.mention_edges_job(spark, data_dir("sf0.01")).collect()]
+    users = sorted({u for e in edges for u in e})
+    idx = {u: i for i, u in enumerate(users)}
+    m, alpha = len(users), 0.1
+    out = {}
+    for s, _ in edges:
+        out[s] = out.get(s, 0) + 1
+    a = np.zeros((m, m))
+    for s, d in edges:
+        a[idx[d], idx[s]] += 1.0 / out[s]
+    exact = np.linalg.solve(np.eye(m) - (1 - alpha) * a, np.full(m, alpha / m))
+    for u in users:
+        assert got[u] == pytest.approx(exact[idx[u]], rel=1e-3)
+    assert all(v == 0.0 for u, v in got.items() if u not in idx)
