@@ -7,6 +7,7 @@ from collections import Counter
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from socialrank.functions.ids import uri_to_id
 from socialrank.operators import fetch as fx
@@ -269,3 +270,50 @@ def test_live_fetch_with_an_in_process_transport(spark):
     out = {r["entry_seq"]: (r["status"], r["name"], r["friends"])
            for r in assemble_fetches(frontier, replies).collect()}
     assert out == {1: ("ok", "Ann Lee", [2, 3, 3]), 2: ("error", None, None), 3: ("error", None, None)}
+
+
+def test_window_monitor_restart_counts_each_row_once(spark, tmp_path):
+    from socialrank import schemas
+    from socialrank.operators.windows import window_counts
+    from socialrank.sources import storage
+    from socialrank.streaming import monitors
+
+    log = spark.read.parquet(f"{data_dir(SMALL)}/fetch_log.parquet")
+    topic, out, ckpt = str(tmp_path / "topic"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    mid = log.select(F.percentile_approx("fetch_seq", 0.5, 1000)).first()[0]
+    storage.publish(log.filter(F.col("fetch_seq") <= mid), topic, "a")
+
+    def run():
+        stream = storage.read_topic_stream(spark, topic, schemas.FETCH)
+        monitors.start_window_monitor(stream, "crawl_ts", "1 hour", out, ckpt).awaitTermination()
+
+    run()
+    storage.publish(log.filter(F.col("fetch_seq") > mid), topic, "b")
+    run()  # restart from the checkpoint
+    run()  # nothing new: changes nothing
+    schema = T.StructType([T.StructField("window_start", T.TimestampType()),
+                           T.StructField("window_end", T.TimestampType()),
+                           T.StructField("n", T.LongType())])
+    got = {r["window_start"]: r["n"] for r in monitors.current_counts(spark, out, schema).collect()}
+    want = {r["window_start"]: r["n"] for r in window_counts(log, "crawl_ts", "1 hour").collect()}
+    assert got == want
+
+
+def test_fetch_after_flush_starts_a_new_batch(spark, tmp_path):
+    from socialrank.sources import storage
+    from socialrank.streaming.jobs import FetchJob
+
+    frontier = spark.read.parquet(f"{data_dir(SMALL)}/frontier_log.parquet")
+    replies = spark.read.parquet(f"{data_dir(SMALL)}/api_replies.parquet")
+    topic = str(tmp_path / "frontier")
+    first = frontier.orderBy("entry_seq").limit(45)
+    storage.publish(first, topic, "a")
+    job = FetchJob(spark, topic, replies, str(tmp_path / "out"))
+    job.start(str(tmp_path / "ckpt")).awaitTermination()
+    job.flush()
+    storage.publish(frontier.join(first.select("entry_seq"), "entry_seq", "left_anti").orderBy("entry_seq").limit(20),
+                    topic, "b")
+    job.start(str(tmp_path / "ckpt")).awaitTermination()
+    job.flush()
+    sizes = Counter(r["batch_id"] for r in job.outcomes().collect())
+    assert sizes == {0: 30, 1: 15, 2: 20}
