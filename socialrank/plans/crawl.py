@@ -245,3 +245,30 @@ def crawl_rounds_job(spark: SparkSession, tables_dir: str, rounds: int = 3, size
         return spark.createDataFrame([], "round int, uri string, id bigint, status string")
     return spark.read.parquet(*[f"{run_dir}/round={r}/fetches" for r in done]).select(
         F.col("round").cast("int").alias("round"), "uri", "id", "status")
+
+
+def reply_error_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unusable API replies per endpoint, UTC day and reason, with their share of the day's replies.
+
+    Reasons come from the same checks that decide fetch outcomes (bad status, API error,
+    non-JSON or cut-off body, wrong response shape, missing names), so the report shows why
+    fetches fail.  Columns: endpoint, day, reason, replies, share.
+    """
+    from socialrank.functions.time import utc_day
+    from pyspark.sql import Window
+
+    checked = rp.validate_replies(Tables(spark, tables_dir).api_replies).withColumn("day", utc_day("replied_ts"))
+    # reasons that carry variable text (API error bodies, JSON types, endpoint names) are grouped
+    reason = F.col("reason")
+    kind = (
+        F.when(reason.startswith("api error"), F.lit("api error"))
+        .when(reason.startswith("response is ") & ~reason.startswith("response is not"),
+              F.lit("response is not a list of ids"))
+        .when(reason.startswith("unknown endpoint"), F.lit("unknown endpoint"))
+        .otherwise(reason)
+    )
+    per_day = Window.partitionBy("endpoint", "day")
+    counted = checked.groupBy("endpoint", "day", F.when(F.col("valid"), F.lit("ok")).otherwise(kind).alias("reason")) \
+        .agg(F.count(F.lit(1)).alias("replies"))
+    return counted.withColumn("share", F.col("replies") / F.sum("replies").over(per_day)).filter(
+        F.col("reason") != "ok").select("endpoint", "day", "reason", "replies", "share")
