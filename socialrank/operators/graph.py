@@ -185,11 +185,12 @@ def delta_pagerank(
     deltas = init.select("id", (F.col("rank") - F.lit(1.0 / n)).alias("delta"))
     survived = []
     for _ in range(max_iter):
-        deltas = _checkpoint(
+        deltas, seen = materialize(
             wedges.spread(deltas, "delta").select(F.col("dst").alias("id"), (F.lit(d) * F.col("s")).alias("delta"))
-            .filter(F.abs("delta") > threshold)
+            .filter(F.abs("delta") > threshold),
+            F.count(F.lit(1)).alias("n"),
         )
-        if deltas.isEmpty():
+        if not seen["n"]:
             break
         survived.append(deltas)
     if not survived:
@@ -218,8 +219,8 @@ def hop_distance(seeds: DataFrame, edges: DataFrame, max_hops: int | None = None
     while max_hops is None or hop < max_hops:
         hop += 1
         nxt = out.spread(layer.withColumn("one", F.lit(1.0)), "one").select(F.col("dst").alias("id"))
-        nxt = _checkpoint(nxt.join(reached, "id", "left_anti"))
-        if nxt.isEmpty():
+        nxt, seen = materialize(nxt.join(reached, "id", "left_anti"), F.count(F.lit(1)).alias("n"))
+        if not seen["n"]:
             break
         layers.append(nxt.withColumn("hops", F.lit(hop)))
         reached = reached.unionByName(nxt)
