@@ -317,3 +317,38 @@ def test_fetch_after_flush_starts_a_new_batch(spark, tmp_path):
     job.flush()
     sizes = Counter(r["batch_id"] for r in job.outcomes().collect())
     assert sizes == {0: 30, 1: 15, 2: 20}
+
+
+def test_throughput_on_real_log_matches_brute_force(spark):
+    log = table("fetch_log").sort_values("fetch_seq", kind="stable").reset_index(drop=True)
+    every = 100
+    marks = [(i + 1, log.loc[i, "crawl_ts"]) for i in range(len(log)) if (i + 1) % every == 0]
+    want = {}
+    for (t0, ts0), (t1, ts1) in zip(marks, marks[1:]):
+        ns = (ts1 - ts0).value
+        ms = abs(ns) // 1_000_000 * (1 if ns >= 0 else -1)
+        rate = every * 1000.0 / ms if ms > 0 else None
+        want[t1] = (ms, rate)
+    got = {r["total"]: (r["elapsed_ms"], r["rows_per_s"])
+           for r in monitoring.throughput_report_job(spark, data_dir(SMALL), every=every).collect()}
+    assert set(got) == set(want)
+    for k, (ms, rate) in want.items():
+        assert got[k][0] == ms
+        assert (got[k][1] is None) == (rate is None) and (rate is None or got[k][1] == pytest.approx(rate))
+
+
+def test_ingest_verdicts_match_the_rules(spark, tmp_path):
+    log = table("fetch_log", "odd").drop_duplicates("fetch_seq")
+
+    def valid(r):
+        if pd.isna(r["uri"]) or pd.isna(r["crawl_ts"]) or r["status"] not in ("ok", "error", "timeout"):
+            return False
+        p = r["profile"]
+        if r["status"] == "ok":
+            return (p is not None and all(p[k] is not None for k in ("id", "name", "friends", "json"))
+                    and pd.isna(r["error"]))
+        return p is None
+
+    want = {r["fetch_seq"]: valid(r) for _, r in log.iterrows()}
+    got = {r["fetch_seq"]: r["valid"] for r in streams.ingest_fetch_log_job(spark, data_dir("odd"), work_dir=str(tmp_path)).collect()}
+    assert got == want
