@@ -352,3 +352,22 @@ def test_ingest_verdicts_match_the_rules(spark, tmp_path):
     want = {r["fetch_seq"]: valid(r) for _, r in log.iterrows()}
     got = {r["fetch_seq"]: r["valid"] for r in streams.ingest_fetch_log_job(spark, data_dir("odd"), work_dir=str(tmp_path)).collect()}
     assert got == want
+
+
+def test_parse_job_restart_emits_nothing_twice(spark, tmp_path):
+    from socialrank.sources import storage
+    from socialrank.streaming.jobs import ParseJob
+
+    log = spark.read.parquet(f"{data_dir(SMALL)}/fetch_log.parquet")
+    visited = spark.read.parquet(f"{data_dir(SMALL)}/visited_uris.parquet")
+    fetched, ckpt = str(tmp_path / "fetched"), str(tmp_path / "ckpt")
+    storage.publish(log, fetched, "a")
+    job = ParseJob(spark, fetched, visited, str(tmp_path / "frontier"), str(tmp_path / "out"))
+    job.start(ckpt).awaitTermination()
+    first = job.links().count()
+    job.start(ckpt).awaitTermination()  # restart with nothing new
+    assert job.links().count() == first
+    storage.publish(log, fetched, "again")  # every message delivered a second time
+    job.start(ckpt).awaitTermination()
+    assert job.links().count() == first
+    assert first == crawl.parse_fetches_batch(spark, data_dir(SMALL)).count()
