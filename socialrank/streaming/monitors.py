@@ -48,3 +48,45 @@ def current_counts(spark: SparkSession, out_dir: str, schema: T.StructType, keys
     newest = parts.groupBy("window_start", *keys).agg(
         F.max_by(F.struct(*values), F.col("epoch")).alias("_v"))
     return newest.select("window_start", *keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+
+
+def start_distinct_status_counts(
+    stream: DataFrame, duration: str, out_dir: str, checkpoint: str, available_now: bool = True,
+) -> StreamingQuery:
+    """Fetches per tumbling window and status, each fetch_seq counted once, as a stream.
+
+    Every micro-batch drops the messages whose fetch_seq was already counted (an anti join
+    with the job's own table of counted keys, one pruned column), and publishes the counts
+    of the remaining messages as a delta part for its epoch, together with their keys.  A
+    re-run epoch replaces its own parts, so the sum of all deltas counts every message once.
+    """
+    from socialrank.operators.windows import window_counts
+
+    key = T.StructType([T.StructField("fetch_seq", T.LongType())])
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
+        done = storage.read_topic(spark, f"{out_dir}/counted", key)
+        if storage.exists(spark, f"{out_dir}/counted/part=epoch-{epoch}"):
+            done = done.join(spark.read.parquet(f"{out_dir}/counted/part=epoch-{epoch}"), "fetch_seq", "left_anti")
+        fresh = (batch.select("fetch_seq", "status", "crawl_ts").distinct()
+                 .join(done, "fetch_seq", "left_anti").checkpoint(eager=True))
+        storage.publish(window_counts(fresh, "crawl_ts", duration, ("status",)), f"{out_dir}/deltas", f"epoch-{epoch}")
+        storage.publish(fresh.select("fetch_seq"), f"{out_dir}/counted", f"epoch-{epoch}")
+
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+def status_shares(spark: SparkSession, out_dir: str) -> DataFrame:
+    """(window_start, status, n, share) summed over the delta parts of the status monitor."""
+    from pyspark.sql import Window
+
+    schema = T.StructType([
+        T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
+        T.StructField("status", T.StringType()), T.StructField("n", T.LongType()),
+    ])
+    deltas = storage.read_topic(spark, f"{out_dir}/deltas", schema)
+    counts = deltas.groupBy("window_start", "status").agg(F.sum("n").cast("long").alias("n"))
+    return counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("window_start")))

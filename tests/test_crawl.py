@@ -371,3 +371,27 @@ def test_parse_job_restart_emits_nothing_twice(spark, tmp_path):
     job.start(ckpt).awaitTermination()
     assert job.links().count() == first
     assert first == crawl.parse_fetches_batch(spark, data_dir(SMALL)).count()
+
+
+def test_status_monitor_counts_each_message_once_across_restarts(spark, tmp_path):
+    from socialrank import schemas
+    from socialrank.sources import storage
+    from socialrank.streaming import monitors
+
+    log = spark.read.parquet(f"{data_dir('odd')}/fetch_log.parquet")
+    topic, out, ckpt = str(tmp_path / "topic"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    mid = log.select(F.percentile_approx("fetch_seq", 0.5, 1000)).first()[0]
+
+    def run():
+        stream = storage.read_topic_stream(spark, topic, schemas.FETCH)
+        monitors.start_distinct_status_counts(stream, "1 hour", out, ckpt).awaitTermination()
+
+    storage.publish(log.filter(F.col("fetch_seq") <= mid), topic, "a")
+    run()
+    storage.publish(log, topic, "b")  # the first half again, plus the rest
+    run()
+    run()
+    got = {(r["window_start"], r["status"]): r["n"] for r in monitors.status_shares(spark, out).collect()}
+    batch = {(r["window_start"], r["status"]): r["n"]
+             for r in monitoring.fetch_status_window_counts_job(spark, data_dir("odd")).collect()}
+    assert got == batch
