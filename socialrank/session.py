@@ -26,7 +26,10 @@ RECOMMENDED_CONF = {
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared folder the cluster names for checkpoints, or None when unset."""
-    found = spark.sparkContext.getCheckpointDir()
+    try:
+        found = spark.sparkContext.getCheckpointDir()
+    except Exception:  # sessions without a SparkContext expose only the setting
+        found = None
     if found:
         return found
     return spark.conf.get("spark.checkpoint.dir", None) or None
