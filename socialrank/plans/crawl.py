@@ -131,8 +131,10 @@ def inject_seeds_job(spark: SparkSession, tables_dir: str, prefix: str = DEFAULT
 
     frontier_dir = frontier_dir or work_path(spark, "frontier", unique=True)
     seeds = fr.inject_seeds(Tables(spark, tables_dir).seed_ids, prefix)
-    published = storage.read_topic(spark, frontier_dir, FRONTIER)
-    fresh = seeds.join(published.select("uri"), "uri", "left_anti")
+    published = storage.read_topic(spark, frontier_dir, FRONTIER, with_part=True)
+    # only earlier injections can hold these seeds: the part filter prunes every other directory
+    injected = published.filter(F.col("part").startswith("inject-")).select("uri")
+    fresh = seeds.join(injected, "uri", "left_anti")
     start = published.agg(F.coalesce(F.max("entry_seq") + 1, F.lit(0))).first()[0]
     messages = number_rows(fresh, ["seed_id"], name="entry_seq", start=start).select(
         "entry_seq", "uri", F.current_timestamp().alias("enqueued_ts"), F.lit(0).cast("long").alias("found_by"))

@@ -80,11 +80,17 @@ def publish(df: DataFrame, topic_dir: str, part: str) -> str:
     return path
 
 
-def read_topic(spark: SparkSession, topic_dir: str, schema: T.StructType) -> DataFrame:
-    """A topic folder as a batch DataFrame (empty when nothing was published)."""
+def read_topic(spark: SparkSession, topic_dir: str, schema: T.StructType, with_part: bool = False) -> DataFrame:
+    """A topic folder as a batch DataFrame (empty when nothing was published).
+
+    With ``with_part`` the part name is kept as a ``part`` column; filters on it prune
+    whole part directories.
+    """
+    full = T.StructType(list(schema.fields) + [T.StructField("part", T.StringType())])
     if not list_children(spark, topic_dir):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(topic_dir).select(*schema.fieldNames())
+        return spark.createDataFrame([], full if with_part else schema)
+    df = spark.read.schema(full).parquet(topic_dir)
+    return df if with_part else df.select(*schema.fieldNames())
 
 
 def read_topic_stream(spark: SparkSession, topic_dir: str, schema: T.StructType,
