@@ -274,3 +274,21 @@ def reply_error_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("replies"))
     return counted.withColumn("share", F.col("replies") / F.sum("replies").over(per_day)).filter(
         F.col("reason") != "ok").select("endpoint", "day", "reason", "replies", "share")
+
+
+def frontier_repeat_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day of enqueue time: frontier messages, URIs queued for the first time, repeats.
+
+    A URI's first queueing is its earliest enqueued_ts over the whole log; every other
+    message for it is a repeat that de-duplicating the frontier would save.  Columns: day,
+    messages, new_uris, repeats, repeat_share.
+    """
+    from socialrank.functions.time import utc_day
+
+    f = Tables(spark, tables_dir).frontier_log.select("uri", "enqueued_ts")
+    first = f.groupBy("uri").agg(F.min("enqueued_ts").alias("ts")).groupBy(utc_day("ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("new_uris"))
+    per_day = f.groupBy(utc_day("enqueued_ts").alias("day")).agg(F.count(F.lit(1)).alias("messages"))
+    out = per_day.join(first, "day", "left").withColumn("new_uris", F.coalesce("new_uris", F.lit(0)).cast("long"))
+    return out.select("day", "messages", "new_uris", (F.col("messages") - F.col("new_uris")).alias("repeats"),
+                      ((F.col("messages") - F.col("new_uris")) / F.col("messages")).alias("repeat_share"))

@@ -395,3 +395,13 @@ def test_status_monitor_counts_each_message_once_across_restarts(spark, tmp_path
     batch = {(r["window_start"], r["status"]): r["n"]
              for r in monitoring.fetch_status_window_counts_job(spark, data_dir("odd")).collect()}
     assert got == batch
+
+
+def test_frontier_repeat_report_matches_brute_force(spark):
+    f = table("frontier_log", "odd")
+    f["day"] = f["enqueued_ts"].dt.tz_convert("UTC").dt.date
+    first_day = f.groupby("uri")["enqueued_ts"].min().dt.tz_convert("UTC").dt.date
+    new = first_day.value_counts()
+    want = {d: (int(n), int(new.get(d, 0))) for d, n in f["day"].value_counts().items()}
+    got = {r["day"]: (r["messages"], r["new_uris"]) for r in crawl.frontier_repeat_report(spark, data_dir("odd")).collect()}
+    assert got == want
