@@ -24,7 +24,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from socialrank.llm.words import mixed, read_shingles, settled
@@ -37,7 +37,7 @@ SKETCH_WORDS, SAMPLE = 16, 256
 _SALTS = mixed(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 
 _SIGNATURE = (
-    "doc_id long, n_shingles long, set_a long, set_b long, level int, fine array<long>, coarse array<long>, bands array<long>"
+    "doc_id long, n_shingles long, set_a long, set_b long, level int, odd array<long>, bands array<long>"
 )
 
 
@@ -64,7 +64,7 @@ def _lists(rows: list[np.ndarray]) -> pa.Array:
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     places = np.arange(BANDS, dtype=np.uint64)
     for batch in batches:
-        sizes, set_a, set_b, levels, fine, coarse, bands = [], [], [], [], [], [], []
+        sizes, set_a, set_b, levels, odd, bands = [], [], [], [], [], []
         for shingles in read_shingles(batch["text"], WIDTH):
             n = len(shingles)
             level = max(0, (n - 1) // SAMPLE).bit_length()
@@ -72,8 +72,8 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             levels.append(level)
             set_a.append(shingles.sum(dtype=np.uint64))
             set_b.append(mixed(shingles).sum(dtype=np.uint64))
-            fine.append(_odd_sketch(shingles, level))
-            coarse.append(_odd_sketch(shingles, level + 1))
+            # at an odd level the finer sketch comes second, so that equal levels stand at equal places
+            odd.append(np.concatenate([_odd_sketch(shingles, level + level % 2), _odd_sketch(shingles, level | 1)]))
             key = places.copy()
             if n:
                 for column in _min_hashes(shingles).reshape(BANDS, ROWS).T:
@@ -88,11 +88,10 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array(np.array(set_a, np.uint64).view(np.int64)),
                 pa.array(np.array(set_b, np.uint64).view(np.int64)),
                 pa.array(levels, pa.int32()),
-                _lists(fine),
-                _lists(coarse),
+                _lists(odd),
                 _lists(bands),
             ],
-            names=["doc_id", "n_shingles", "set_a", "set_b", "level", "fine", "coarse", "bands"],
+            names=["doc_id", "n_shingles", "set_a", "set_b", "level", "odd", "bands"],
         )
 
 
@@ -110,56 +109,37 @@ def _may_be_linked(a: str, b: str, share: Fraction) -> Column:
     n, m = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
     sizes = (F.least(n, m) * share.denominator) >= (F.greatest(n, m) * share.numerator)
 
-    def differing(x: str, y: str) -> Column:
-        total = F.lit(0)
-        for k in range(SKETCH_WORDS):
-            total = total + F.bit_count(F.col(x)[k].bitwiseXOR(F.col(y)[k]))
-        return total
-
-    la, lb = F.col(f"{a}.level"), F.col(f"{b}.level")
-    odd = (
-        F.when(la == lb, differing(f"{a}.fine", f"{b}.fine"))
-        .when(la < lb, differing(f"{a}.coarse", f"{b}.fine"))
-        .otherwise(differing(f"{a}.fine", f"{b}.coarse"))
-    )
+    level = F.greatest(f"{a}.level", f"{b}.level")
+    place = level % 2 * SKETCH_WORDS
+    odd = F.lit(0)
+    for k in range(SKETCH_WORDS):
+        odd = odd + F.bit_count(F.get(f"{a}.odd", place + k).bitwiseXOR(F.get(f"{b}.odd", place + k)))
     # |A xor B| <= (|A| + |B|) * (1 - s) / (1 + s); a sample of it strays by six deviations at most
     most = (n + m) * float((1 - share) / (1 + share))
-    sampled = most / F.pow(F.lit(2.0), F.greatest(la, lb))
-    return sizes & (odd <= F.when(F.greatest(la, lb) == 0, most).otherwise(sampled + 6 * F.sqrt(sampled) + 6))
-
-
-def _in_random_order(vertex: str, turn: int) -> Column:
-    return F.struct(F.xxhash64(F.lit(turn), vertex).alias("rank"), F.col(vertex).alias("id"))
+    sampled = most / F.pow(F.lit(2.0), level)
+    return sizes & (odd <= F.when(level == 0, most).otherwise(sampled + 6 * F.sqrt(sampled) + 6))
 
 
 def components(links: DataFrame) -> DataFrame:
-    """The smallest id of each vertex's component, for ``links`` (a, b); returns (id, component).
+    """The smallest id of each vertex's component, for ``links`` (a, b).
 
-    Each round merges every vertex into the neighbour that comes first in a random order, which
-    removes a fixed share of the vertices on average, however long the chains are.
+    Returns (id, component) for every vertex but the smallest of its component.  Each round
+    links the larger neighbours of every vertex to its smallest neighbour, and then the smaller
+    ones, until only stars around the smallest vertices are left.
     """
-    vertices = links.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    label = vertices.withColumn("at", F.col("id"))
-    edges, turn = links.distinct(), 0
-    while not edges.isEmpty():
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        step = both.groupBy("a").agg(F.min(_in_random_order("b", turn)).alias("first")).select(
-            F.col("a").alias("from"), F.least(_in_random_order("a", turn), F.col("first"))["id"].alias("to")
-        )
-        step = settled(step)
-        label = settled(
-            label.join(step, F.col("at") == F.col("from"), "left").select("id", F.coalesce("to", "at").alias("at"))
-        )
-        edges = settled(
-            edges.join(step.select(F.col("from").alias("a"), F.col("to").alias("x")), "a")
-            .join(step.select(F.col("from").alias("b"), F.col("to").alias("y")), "b")
-            .where("x != y")
-            .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
-            .distinct()
-        )
-        turn += 1
-    smallest = label.groupBy("at").agg(F.min("id").alias("component"))
-    return label.join(smallest, "at").select("id", "component")
+    edges, before = links.select(F.greatest("a", "b").alias("id"), F.least("a", "b").alias("to")), None
+    while True:
+        both = edges.unionByName(edges.select(F.col("to").alias("id"), F.col("id").alias("to")))
+        least = both.groupBy("id").agg(F.min("to").alias("least")).select("id", F.least("id", "least").alias("least"))
+        larger = both.join(least, "id").where("to > id").select(F.col("to").alias("id"), F.col("least").alias("to"))
+        least = larger.groupBy("id").agg(F.min("to").alias("least"))
+        ends = F.explode(F.array("id", "to")).alias("id")
+        edges = larger.join(least, "id").select(ends, F.col("least").alias("to")).where("id != to").distinct()
+        seen = Observation()
+        edges = settled(edges.observe(seen, F.count(F.lit(1)).alias("n"), F.expr("bit_xor(xxhash64(id, to))").alias("sum")))
+        if not seen.get["n"] or seen.get == before:
+            return edges.withColumnRenamed("to", "component")
+        before = seen.get
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, share: Fraction) -> DataFrame:
@@ -187,50 +167,47 @@ def near_duplicates(docs: DataFrame, min_jaccard: str | float = "0.85") -> DataF
     signed = settled(docs.mapInArrow(_signatures, _SIGNATURE))
     worded = signed.where("n_shingles > 0 and doc_id is not null")
     classes = settled(worded.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("rep")))
-    sketch = F.struct("n_shingles", "level", "fine", "coarse").alias("sketch")
-    members = worded.join(classes.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi")
-    members = members.select("doc_id", sketch, F.explode("bands").alias("band"))
+    worded = worded.join(classes.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi")
+    sketches = worded.select("doc_id", F.struct("n_shingles", "level", "odd").alias("sketch")).dropDuplicates(["doc_id"])
+    first, second = (sketches.select(F.col("doc_id").alias(x), F.col("sketch").alias(f"sketch_{x}")) for x in "ab")
+    members = worded.select("doc_id", F.explode("bands").alias("band"))
     sizes = members.groupBy("band").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"))
     shared = settled(members.join(sizes.where("pivot < last").drop("last"), "band"))
 
-    sketches = shared.select(F.col("pivot").alias("a")).distinct()
-    sketches = worded.select(F.col("doc_id").alias("a"), sketch.alias("first")).join(sketches, "a", "left_semi")
     to_pivot = (
-        shared.where("pivot < doc_id")
-        .select(F.col("pivot").alias("a"), F.col("doc_id").alias("b"), "sketch")
-        .dropDuplicates(["a", "b"])
-        .join(sketches, "a")
-        .where(_may_be_linked("first", "sketch", share))
+        shared.where("pivot < doc_id").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b")).distinct()
+        .join(first, "a").join(second, "b")
+        .where(_may_be_linked("sketch_a", "sketch_b", share))
         .select("a", "b")
-        .distinct()
     )
     links = settled(_confirmed(settled(to_pivot), docs, share))
 
     found = components(links)
-    placed = shared.drop("pivot").join(found, F.col("doc_id") == F.col("id"), "left").select(
-        "band", "doc_id", "sketch", F.coalesce("component", "doc_id").alias("part")
+    placed = settled(
+        shared.join(found, F.col("doc_id") == F.col("id"), "left").select(
+            "band", "doc_id", F.coalesce("component", "doc_id").alias("part")
+        )
     )
-    placed = settled(placed)
     largest = (
         placed.groupBy("band", "part").agg(F.count(F.lit(1)).alias("n"))
         .groupBy("band").agg(F.max(F.struct("n", "part"))["part"].alias("main"), F.count(F.lit(1)).alias("parts"))
         .where("parts > 1")
     )
     placed = placed.join(largest.select("band", "main"), "band")
-    stray = placed.where("part != main").select(
-        "band", F.col("doc_id").alias("a"), F.col("part").alias("part_a"), F.col("sketch").alias("first")
-    )
-    rest = placed.select("band", F.col("doc_id").alias("b"), "part", "main", "sketch")
+    strays = placed.where("part != main").select("band", F.col("doc_id").alias("a"), F.col("part").alias("part_a"))
+    others = placed.select("band", F.col("doc_id").alias("b"), F.col("part").alias("part_b"), "main")
     across = (
-        stray.join(rest, "band")
-        .where("part_a != part and (part = main or b < a)")
-        .where(_may_be_linked("first", "sketch", share))
+        strays.join(first, "a").join(others.join(second, "b"), "band")
+        .where("part_a != part_b and (part_b = main or b < a)")
+        .where(_may_be_linked("sketch_a", "sketch_b", share))
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
     )
-    links = links.unionByName(_confirmed(settled(across), docs, share))
+    links = found.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(
+        _confirmed(settled(across), docs, share)
+    )
 
-    found = components(settled(links)).withColumnRenamed("id", "rep")
+    found = components(links).withColumnRenamed("id", "rep")
     grouped = classes.join(found, "rep", "left").select(
         "set_a", "set_b", F.coalesce("component", "rep").alias("component_id")
     )
