@@ -6,12 +6,20 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from socialrank.llm.language import fit_languages, identify_languages
 from socialrank.llm.line_dedup import drop_shared_lines
 from socialrank.llm.near_duplicates import near_duplicates
+from socialrank.llm.pieces import encode_texts
+from socialrank.llm.pii import find_personal_data
+from socialrank.llm.quality import judge_quality
+from socialrank.llm.secrets import find_secrets
 from socialrank.llm.sharding import shuffle_into_shards
+from socialrank.llm.spans import counted, listed
 from socialrank.sources.tables import read_table
 
 
@@ -33,3 +41,52 @@ def texts_without_shared_lines(spark: SparkSession, tables_dir: str) -> DataFram
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's group of near copies at a similarity of 0.85, and whether it stands for it."""
     return near_duplicates(read_table(spark, tables_dir, "documents"), "0.85")
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds secrets: counts of the main kinds, and all places as a list."""
+    found = find_secrets(read_table(spark, tables_dir, "documents"))
+    kinds = ("assign", "access", "hex")
+    return found.select(
+        "doc_id",
+        *[counted(F.col("spans"), kind).alias(f"n_{kind}") for kind in kinds],
+        F.sha2(listed(F.col("spans"), kinds), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts that tell junk from prose for every document, and whether it passes all rules."""
+    judged = judge_quality(read_table(spark, tables_dir, "documents"))
+    failed = F.expr("n_words < 10 or 100 * n_repeat_words > 20 * n_words")
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        failed.alias("base_failed"), "kept",
+    )
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds personal data: counts by kind, and all places as a list."""
+    found = find_personal_data(read_table(spark, tables_dir, "documents"))
+    kinds = ("email", "ip", "card", "phone")
+    return found.select(
+        "doc_id",
+        *[counted(F.col("spans"), kind).alias(f"n_{kind}") for kind in kinds],
+        F.sha2(listed(F.col("spans"), kinds), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's language, learnt from three quarters of the labelled documents."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = fit_languages(docs.where(~held_out))
+    found = identify_languages(docs, model)
+    return found.select("doc_id", F.coalesce(held_out, F.lit(True)).alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as SentencePiece ids, with a check that they decode to its text."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return encode_texts(read_table(spark, tables_dir, "documents"), model)
