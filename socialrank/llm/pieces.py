@@ -9,15 +9,16 @@ encoding.
 * In a merge (BPE) model pieces are the outcome of merges, best score first.  A sequence of
   pieces is that outcome exactly when no two neighbours, merged on their own, come out
   otherwise.  So a state is the last piece read, an arc between neighbours that don't stand
-  costs infinity, and the one path of finite cost is the encoding.
+  costs infinity, and all others nothing.  One path of finite cost remains, which a search that
+  tries long pieces first soon finds.
 
-No piece reaches over the start of a word or a character outside the vocabulary, so texts are cut
-there, and the encoding of a word is remembered.
+Texts are cut into words where no piece can reach over, and the encoding of a word is remembered.
 """
 
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -31,8 +32,8 @@ from sentencepiece import sentencepiece_model_pb2
 
 BLANK = "▁"
 
-#: Words, and pairs of neighbours, that a task remembers before it starts anew.
-REMEMBERED = 200_000
+#: Words, and pairs of neighbours, that a task remembers at most.
+REMEMBERED = 400_000
 
 
 class _Memory(dict):
@@ -44,7 +45,8 @@ class _Memory(dict):
 
     def __missing__(self, key):
         if len(self) >= REMEMBERED:
-            self.clear()
+            for old in list(self)[REMEMBERED // 2 :]:  # those met first are mostly the frequent ones
+                del self[old]
         self[key] = value = self.compute(key)
         return value
 
@@ -72,62 +74,108 @@ class PieceTransducer:
             else:
                 self.spelled.append(" ⁇ ".encode() if piece.type == piece.UNKNOWN else b"")
         self.longest = max(map(len, self.arcs), default=1)
-        within = any(BLANK in piece.lstrip(BLANK) or "\n" in piece for piece in self.arcs)
-        self.cuts = re.compile(r"[\s\S]+" if within else rf"[ {BLANK}]*[^ {BLANK}\n]+|[ {BLANK}]+|\n")
+        sizes: dict[str, set[int]] = {}
+        for piece in self.arcs:
+            sizes.setdefault(piece[:2], set()).add(len(piece))
+        self.sizes = {start: sorted(found | {1}, reverse=True) for start, found in sizes.items()}
+        self.cuts = re.compile(self._word_pattern())
         self.words = _Memory(self._encode_word)
         self.stands = _Memory(self._stands)
-
-    def _merge(self, text: str) -> list[str]:
-        """The pieces left when neighbours are merged, best score first and leftmost among equals."""
-        parts = list(text)
-        while len(parts) > 1:
+        self.halves = _Memory(self._halves)
+
+    def _word_pattern(self) -> str:
+        """Words, with the spaces before them, between which no piece of the vocabulary reaches."""
+        if any(BLANK in piece.lstrip(BLANK) or "\n" in piece for piece in self.arcs):
+            return r"[\s\S]+"
+        return rf"[ {BLANK}]*[^ {BLANK}\n]+|[ {BLANK}]+|\n"
+
+    def _halves(self, piece: str) -> tuple[str, str] | None:
+        """The two parts whose merge makes ``piece``; None if merging its characters doesn't."""
+        parts = list(piece)
+        while len(parts) > 2:
             scores = [self.arcs[a + b][1] if a + b in self.arcs else -np.inf for a, b in zip(parts, parts[1:], strict=False)]
             best = max(scores)
             if best == -np.inf:
-                break
+                return None
             at = scores.index(best)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts
+        return (parts[0], parts[1]) if len(parts) == 2 else None
+
+    def _edge(self, piece: str, side: int) -> list[tuple[str, float]]:
+        """Parts that stand at one end of ``piece`` while it is merged, with the score at which each goes."""
+        parts, until = [], -np.inf
+        while True:
+            parts.append((piece, until))
+            if len(piece) == 1:
+                return parts
+            halves = self.halves[piece]
+            if halves is None:
+                return []
+            until, piece = self.arcs[piece][1], halves[side]
 
     def _stands(self, pair: tuple[str, str]) -> bool:
-        return self._merge(pair[0] + pair[1]) == [*pair]
-
-    def _shortest_path(self, text: str) -> list[str]:
-        """Pieces of the path of least cost; a character without a piece is an arc of its own."""
-        arcs, stands, merges, end = self.arcs, self.stands, self.merges, len(text)
-        states: list[dict] = [{} for _ in range(end + 1)]  # by position and last piece: cost, state before
-        states[0][""] = (0.0, None)
-        for at in range(end):
-            if not states[at]:
-                continue
-            out = [text[at:to] for to in range(at + 1, min(end, at + self.longest) + 1) if text[at:to] in arcs]
-            for piece in out or [text[at]]:
-                known = piece in arcs
-                cost = -arcs[piece][1] if known and not merges else 0.0 if known else 1e6
-                reached = states[at + len(piece)]
-                for last, (so_far, _) in states[at].items():
-                    if merges and last in arcs and known and not stands[last, piece]:
+        """Whether no merge reaches over the border of two pieces before they are complete."""
+        left, right = self._edge(pair[0], 1), self._edge(pair[1], 0)
+        for a, a_goes in left:
+            for b, b_goes in right:
+                over = self.arcs.get(a + b)
+                # of merges with equal scores the leftmost comes first
+                if over and over[1] > a_goes and over[1] >= b_goes:
+                    return False
+        return bool(left and right)
+
+    def _only_path(self, text: str) -> list[str]:
+        """Pieces of the one path of finite cost; a character without a piece is an arc of its own."""
+        arcs, stands, sizes, end = self.arcs, self.stands, self.sizes, len(text)
+        dead: set[tuple[int, str]] = set()
+        path = [(0, "", iter(sizes.get(text[:2], (1,))))]
+        while path[-1][0] < end:
+            at, last, choices = path[-1]
+            for size in choices:
+                to = at + size
+                if to > end:
+                    continue
+                piece = text[at:to]
+                if piece in arcs:
+                    if last in arcs and not stands[last, piece]:
                         continue
-                    state = piece if merges else ""
-                    if state not in reached or so_far + cost < reached[state][0]:
-                        reached[state] = (so_far + cost, (at, last, piece))
-        path, state = [], min(states[end].items(), key=lambda s: s[1][0])[1]
-        while state[1]:
-            at, last, piece = state[1]
-            path.append(piece)
-            state = states[at][last]
+                elif size > 1:
+                    continue
+                if not dead or (to, piece) not in dead:
+                    path.append((to, piece, iter(sizes.get(text[to : to + 2], (1,)))))
+                    break
+            else:
+                dead.add((at, last))
+                path.pop()
+        return [piece for _, piece, _ in path[1:]]
+
+    def _cheapest_path(self, text: str) -> list[str]:
+        """Pieces of the path with the least sum of costs; a character without a piece costs most."""
+        best: list[tuple[float, str]] = [(0.0, "")] + [(np.inf, "")] * len(text)
+        for at in range(len(text)):
+            for to in range(at + 1, min(len(text), at + self.longest) + 1):
+                piece = text[at:to]
+                if piece in self.arcs or to == at + 1:
+                    cost = best[at][0] - self.arcs.get(piece, (0, -1e6))[1]
+                    if cost < best[to][0]:
+                        best[to] = (cost, piece)
+        path, at = [], len(text)
+        while at:
+            path.append(best[at][1])
+            at -= len(path[-1])
         return path[::-1]
 
     def _encode_word(self, word: str) -> bytes:
         ids = []
-        for piece in self._shortest_path(word.replace(" ", BLANK)):
+        search = self._only_path if self.merges else self._cheapest_path
+        for piece in search(word.replace(" ", BLANK)):
             if piece in self.arcs:
                 ids.append(self.arcs[piece][0])
             elif self.bytes:
                 ids += [self.bytes[b] for b in piece.encode()]
             else:
                 ids.append(self.unknown)
-        return np.array(ids, np.int32).tobytes()
+        return array("i", ids).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         if not text:
