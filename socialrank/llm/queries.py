@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from socialrank.llm.decontamination import find_leaks
 from socialrank.llm.language import fit_languages, identify_languages
 from socialrank.llm.line_dedup import drop_shared_lines
 from socialrank.llm.near_duplicates import near_duplicates
@@ -90,3 +91,8 @@ def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document as SentencePiece ids, with a check that they decode to its text."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return encode_texts(read_table(spark, tables_dir, "documents"), model)
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the share of its words found in order."""
+    return find_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))

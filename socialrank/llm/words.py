@@ -53,6 +53,7 @@ _BYTES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(_FACTOR))
 _BYTES[65:91] = _BYTES[97:123]
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[32, 9, 10, 11, 12, 13]] = True
+_IS_SIGN = _IS_SPACE | np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
 
 
 @lru_cache(maxsize=1)
@@ -96,12 +97,12 @@ def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int, pa.A
         first = last
 
 
-def read_words(texts: pa.Array) -> Words:
-    """Hashes of the lower-cased words of each text."""
+def read_words(texts: pa.Array, *, signs_part: bool = False) -> Words:
+    """Hashes of the lower-cased words of each text; ASCII signs part words too if ``signs_part``."""
     data, bounds = read_bytes(texts)
     if not len(data):
         return Words(np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64))
-    inside = ~_IS_SPACE[data]
+    inside = ~(_IS_SIGN if signs_part else _IS_SPACE)[data]
     opens = inside.copy()
     opens[1:] &= ~inside[:-1]
     first = bounds[:-1][bounds[:-1] < len(data)]
