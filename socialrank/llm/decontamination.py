@@ -30,7 +30,7 @@ DIRECTIONS, SPARE = 64, 8
 EMPHASIS = 3
 
 #: Least cosine of a candidate, and the least share of an item's weight that its passage must hold.
-CLOSE, HEAVY = 0.35, 0.25
+CLOSE, HEAVY = 0.4, 0.25
 
 #: Share of an item's words found from which its answer needn't be there.
 VERBATIM = 0.8
@@ -58,7 +58,7 @@ class LatentSpace(NamedTuple):
 def read_items(benchmark: DataFrame) -> Items:
     """Read ``benchmark`` (item_id, text and optionally answer); items without words are left out."""
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
-    rows = benchmark.select("item_id", F.col("text").cast("string"), answer.cast("string").alias("answer")).toArrow()
+    rows = benchmark.select("item_id", F.lower("text").alias("text"), F.lower(answer.cast("string")).alias("answer")).toArrow()
     rows = rows.combine_chunks()
 
     def split(column: str) -> list[np.ndarray]:
@@ -177,7 +177,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_common: float = 0.6, b
     per row of ``docs`` and item found.  Case and signs don't count.  Items are searched in blocks of
     ``block``, which bounds what each task has to hold.  Null and empty texts hold nothing.
     """
-    docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
+    docs = docs.select("doc_id", F.lower("text").alias("text"))
     kinds = [docs.schema["doc_id"].dataType.simpleString(), benchmark.schema["item_id"].dataType.simpleString()]
     schema = f"doc_id {kinds[0]}, item_id {kinds[1]}, common double, cosine double"
     blocks = max(1, -(-benchmark.count() // block))
