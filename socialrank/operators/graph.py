@@ -105,7 +105,7 @@ class PartitionedEdges:
 
 def pagerank(
     vertices: DataFrame, edges: DataFrame, n: int | None = None, d: float = 0.85, eps: float = 1e-4,
-    max_iter: int = 10,
+    max_iter: int | None = 10,
 ) -> DataFrame:
     """Bulk PageRank with the damped update d·Σ rank(u)/out(u) + (1−d)/n.
 
@@ -126,7 +126,7 @@ def pagerank(
 
 def pagerank_from(
     vertices: DataFrame, edges: DataFrame, start: DataFrame, d: float = 0.85, eps: float = 1e-6,
-    max_iter: int = 50,
+    max_iter: int | None = None,
 ) -> DataFrame:
     """PageRank warm-started from earlier ranks ``start`` (id, rank) after the graph changed.
 
@@ -140,9 +140,11 @@ def pagerank_from(
     return _iterate(weighted_edges(edges), _checkpoint(seeded), n, d, eps, max_iter)
 
 
-def _iterate(wedges: DataFrame, ranks: DataFrame, n: int, d: float, eps: float, max_iter: int) -> DataFrame:
-    edges = PartitionedEdges(wedges)
-    for _ in range(max_iter):
+def _iterate(wedges: DataFrame, ranks: DataFrame, n: int, d: float, eps: float,
+             max_iter: int | None) -> DataFrame:
+    edges, turn = PartitionedEdges(wedges), 0
+    while max_iter is None or turn < max_iter:
+        turn += 1
         new = edges.spread(ranks, "rank").select(
             F.col("dst").alias("id"), (F.lit(d) * F.col("s") + F.lit((1 - d) / n)).alias("rank"))
         # vertices ranked before and after: the largest move decides convergence

@@ -56,15 +56,24 @@ def mention_neighbors(edges: DataFrame) -> DataFrame:
         F.coalesce("mentions", empty).alias("mentions"))
 
 
-def preview_inlinks(neighbors: DataFrame, n: int = 100) -> DataFrame:
-    """The n smallest user ids with their in-neighbours as comma-joined text."""
-    return neighbors.orderBy("user_id").limit(n).select(
+def preview_inlinks(edges: DataFrame, n: int = 100) -> DataFrame:
+    """The n smallest user ids with their in-neighbours as comma-joined text.
+
+    The users are chosen first, so only their neighbours are gathered.
+    """
+    users = edges.select(F.explode(F.array("src", "dst")).alias("user_id")).distinct().orderBy("user_id").limit(n)
+    chosen = F.broadcast(users)
+    into = edges.join(chosen, F.col("dst") == F.col("user_id"), "left_semi")
+    out = edges.join(chosen, F.col("src") == F.col("user_id"), "left_semi").select("src", F.lit(None).cast("long").alias("dst"))
+    sources = into.select(F.col("dst").alias("user_id"), "src").unionByName(
+        out.select(F.col("src").alias("user_id"), F.col("dst").alias("src")))
+    neighbors = sources.groupBy("user_id").agg(F.sort_array(F.collect_set("src")).alias("mentioned_by"))
+    return neighbors.select(
         "user_id", F.array_join(F.transform("mentioned_by", lambda x: x.cast("string")), ",").alias("mentioned_by"))
 
 
 def mention_authority(
     edges: DataFrame, users: DataFrame | None = None, alpha: float = 0.1, rel_tol: float = 1e-4,
-    max_iter: int = 200,
 ) -> DataFrame:
     """PageRank with teleport ``alpha`` over the mention graph, iterated to its fixed point.
 
@@ -88,7 +97,7 @@ def mention_authority(
         wedges = PartitionedEdges(edges.join(out, "src").select("src", "dst", (1.0 / F.col("deg")).alias("weight")))
         ranks = _checkpoint(ends.select("id", F.lit(1.0 / m).alias("rank")))
         base = alpha / m
-        for _ in range(max_iter):
+        while True:  # ends, as every round shrinks the change by alpha at least
             got = wedges.spread(ranks, "rank").withColumnRenamed("dst", "id")
             # the previous ranks hold every graph user, so one join gives new rank and change
             both = ranks.withColumnRenamed("rank", "_old").join(got, "id", "left").select(

@@ -26,7 +26,7 @@ def mention_neighbors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def preview_inlinks_job(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
-    return mn.preview_inlinks(mn.mention_neighbors(mn.mention_edges(_posts(spark, tables_dir))), n)
+    return mn.preview_inlinks(mn.mention_edges(_posts(spark, tables_dir)), n)
 
 
 def authority(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,7 +21,8 @@ class Index:
     def __init__(self, spark: SparkSession, tables_dir: str, pattern: str = ASCII_TERM):
         self.spark = spark
         t = Tables(spark, tables_dir)
-        self.posts = mn.distinct_posts(t.posts.select("id", "text", "user"))
+        # one row per id, spread by id: counting terms per post then needs no further shuffle
+        self.posts = t.posts.select("id", "text", "user").dropDuplicates(["id"])
         self.queries = t.search_queries
         self.pattern = pattern
 

@@ -21,6 +21,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -39,11 +40,13 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
     """Return the session's checkpoint folder, setting one only when none is configured.
 
     ``fallback`` is used when the session has none; without it a fresh local folder is
-    made, which is only suitable for single-machine sessions such as tests.
+    made on a single machine.  A cluster has to name a shared folder.
     """
     found = checkpoint_dir(spark)
     if found:
         return found
+    if not fallback and not spark.conf.get("spark.master", "").startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     path = fallback or tempfile.mkdtemp(prefix="socialrank-ckpt-")
     spark.sparkContext.setCheckpointDir(path)
     return checkpoint_dir(spark) or path

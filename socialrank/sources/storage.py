@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _VERSION = re.compile(r"^v=(\d+)$")
@@ -80,16 +81,20 @@ def publish(df: DataFrame, topic_dir: str, part: str) -> str:
     return path
 
 
-def read_topic(spark: SparkSession, topic_dir: str, schema: T.StructType, with_part: bool = False) -> DataFrame:
+def read_topic(spark: SparkSession, topic_dir: str, schema: T.StructType, with_part: bool = False,
+               without: str | None = None) -> DataFrame:
     """A topic folder as a batch DataFrame (empty when nothing was published).
 
     With ``with_part`` the part name is kept as a ``part`` column; filters on it prune
-    whole part directories.
+    whole part directories.  ``without`` names a part to leave out: a micro-batch that runs
+    again must not take what its first attempt published for finished work.
     """
     full = T.StructType(list(schema.fields) + [T.StructField("part", T.StringType())])
     if not list_children(spark, topic_dir):
         return spark.createDataFrame([], full if with_part else schema)
     df = spark.read.schema(full).parquet(topic_dir)
+    if without is not None:
+        df = df.filter(F.col("part") != without)
     return df if with_part else df.select(*schema.fieldNames())
 
 

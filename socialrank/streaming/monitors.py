@@ -1,9 +1,8 @@
-"""Windowed monitors as streaming queries: counts per window (and key) kept exact under late data.
+"""Windowed monitors as streaming queries: counts per window (and key), exact however late rows are.
 
-The aggregation runs in update mode with a watermark (``allowed_lateness``, which bounds the
-state); every micro-batch appends the windows it changed, tagged with its epoch, to a parts
-folder.  The current counts are the newest row per window and key, so a re-run epoch that
-rewrites its part changes nothing.
+Every micro-batch publishes the aggregates of its own rows as a part for its epoch, and the
+current counts merge all parts on read.  A re-run epoch replaces its part, so no row counts
+twice, and no watermark is needed that would drop late rows.
 """
 
 from __future__ import annotations
@@ -18,36 +17,35 @@ from socialrank.sources import storage
 
 def start_window_monitor(
     stream: DataFrame, ts: str, duration: str, out_dir: str, checkpoint: str, keys: tuple[str, ...] = (),
-    aggs: dict | None = None, allowed_lateness: str = "3 days", available_now: bool = True,
+    aggs: dict | None = None, available_now: bool = True,
 ) -> StreamingQuery:
-    """Start a streaming aggregate per tumbling window of ``ts`` (and ``keys``) into ``out_dir``.
+    """Start a stream that aggregates per tumbling window of ``ts`` (and ``keys``) into ``out_dir``.
 
     ``aggs`` maps output names to aggregate columns; the default counts rows as ``n``.
     """
     aggs = aggs or {"n": F.count(F.lit(1))}
-    counted = (
-        stream.withWatermark(ts, allowed_lateness)
-        .groupBy(F.window(ts, duration).alias("w"), *keys)
-        .agg(*[c.alias(name) for name, c in aggs.items()])
-        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *keys, *aggs)
-    )
 
     def write(batch: DataFrame, epoch: int) -> None:
-        storage.publish(batch.withColumn("epoch", F.lit(epoch).cast("long")), out_dir, f"epoch-{epoch}")
+        counted = batch.groupBy(F.window(ts, duration).alias("w"), *keys).agg(*[c.alias(name) for name, c in aggs.items()])
+        counted = counted.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *keys, *aggs)
+        storage.publish(counted, out_dir, f"epoch-{epoch}")
 
-    writer = counted.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
-def current_counts(spark: SparkSession, out_dir: str, schema: T.StructType, keys: tuple[str, ...] = ()) -> DataFrame:
-    """The newest row per (window, keys) among the monitor's parts."""
-    full = T.StructType(list(schema.fields) + [T.StructField("epoch", T.LongType())])
-    parts = storage.read_topic(spark, out_dir, full)
-    values = [f for f in schema.fieldNames() if f not in ("window_start", *keys)]
-    newest = parts.groupBy("window_start", *keys).agg(
-        F.max_by(F.struct(*values), F.col("epoch")).alias("_v"))
-    return newest.select("window_start", *keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+def current_counts(spark: SparkSession, out_dir: str, schema: T.StructType, keys: tuple[str, ...] = (),
+                   merge: dict | None = None) -> DataFrame:
+    """The monitor's parts merged per window and ``keys``.
+
+    ``merge`` maps names to the aggregates that merge them; others are summed.
+    """
+    merge = merge or {}
+    parts = storage.read_topic(spark, out_dir, schema)
+    by = ("window_start", "window_end", *keys)
+    values = [f for f in schema.fieldNames() if f not in by]
+    return parts.groupBy(*by).agg(*[merge.get(v, F.sum(v)).alias(v) for v in values]).select(*schema.fieldNames())
 
 
 def start_distinct_status_counts(
