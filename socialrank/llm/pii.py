@@ -60,6 +60,9 @@ RULES = (
 #: A term: a run of letters, of at least this many.
 TERM = r"\p{L}{4,}"
 
+#: Up to so many disclosing terms are sent to every task; more are joined by a shuffle of all terms.
+SENT_TERMS = 200_000
+
 #: Characters on either side of an entity in which terms count as standing near it.
 NEAR = 60
 
@@ -121,8 +124,11 @@ def find_personal_data(
     docs = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     found = docs.withColumn("spans", _spans(F.col("text"), rules))
     terms = settled(disclosing_terms(found, docs, min_contexts, min_share, min_bits))
-    if terms.isEmpty():
+    number = terms.count()
+    if not number:
         return found
+    if number <= SENT_TERMS:
+        terms = F.broadcast(terms)
     holding = docs.select("doc_id", F.explode(_terms(F.col("text"))).alias("term")).join(terms, "term")
     holding = holding.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("term").alias("terms"))
     rule = Rule("term", TERM, lambda word: F.array_contains("terms", F.lower(word)))
