@@ -87,10 +87,10 @@ def measure_texts(docs: DataFrame) -> DataFrame:
     )
 
 
-def order_rules(measured: DataFrame, rules: Sequence[QualityRule], sample_rows: int = 2000) -> list[QualityRule]:
+def order_rules(docs: DataFrame, rules: Sequence[QualityRule], sample_rows: int = 2000) -> list[QualityRule]:
     """``rules`` by documents rejected per second, judged on about ``sample_rows`` random rows."""
-    rows = measured.select("doc_id").count()
-    sample = measured.sample(min(1.0, sample_rows / max(rows, 1)), seed=7).persist()
+    rows = docs.select("doc_id").count()
+    sample = measure_texts(docs.sample(min(1.0, sample_rows / max(rows, 1)), seed=7)).persist()
     total = max(sample.count(), 1)
     worth = {}
     for rule in rules:
@@ -105,6 +105,6 @@ def judge_quality(docs: DataFrame, rules: Sequence[QualityRule] = RULES, sample_
     """The counts of ``measure_texts`` for every row of ``docs``, and ``kept``: no rule is broken."""
     measured = measure_texts(docs)
     kept = F.lit(True)
-    for rule in reversed(order_rules(measured, rules, sample_rows)):
+    for rule in reversed(order_rules(docs, rules, sample_rows)):
         kept = F.when(F.expr(rule.broken), F.lit(False)).otherwise(kept)
     return measured.withColumn("kept", kept)
