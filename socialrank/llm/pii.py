@@ -60,8 +60,8 @@ RULES = (
 #: A term: a run of letters, of at least this many.
 TERM = r"\p{L}{4,}"
 
-#: Up to so many disclosing terms are sent to every task; more are joined by a shuffle of all terms.
-SENT_TERMS = 200_000
+#: Up to so many disclosing terms are looked up in place; more are joined by a shuffle of terms and texts.
+SENT_TERMS = 20_000
 
 #: Characters on either side of an entity in which terms count as standing near it.
 NEAR = 60
@@ -128,7 +128,15 @@ def find_personal_data(
     if not number:
         return found
     if number <= SENT_TERMS:
-        terms = F.broadcast(terms)
+        known = [row["term"] for row in terms.collect()]
+
+        def discloses(word: Column) -> Column:
+            return F.lower(word).isin(known)
+
+        rule = Rule("term", TERM, discloses)
+        some = F.exists(F.regexp_extract_all("text", F.lit(TERM), F.lit(0)), discloses)
+        more = F.when(some, find_spans(F.col("text"), rule, len(rules))).otherwise(no_spans())
+        return found.select("doc_id", "text", F.sort_array(F.concat("spans", more)).alias("spans"))
     holding = docs.select("doc_id", F.explode(_terms(F.col("text"))).alias("term")).join(terms, "term")
     holding = holding.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("term").alias("terms"))
     rule = Rule("term", TERM, lambda word: F.array_contains("terms", F.lower(word)))
