@@ -2,14 +2,13 @@
 
 * latency quantiles: Spark's ``percentile_approx`` (a Greenwald-Khanna summary per group);
 * distinct URIs: DataSketches HLL (``hll_sketch_agg``), exact for small sets, ~1% error beyond;
-* heavy hitters: Misra-Gries summaries per partition, merged by a small aggregate.
+* heavy hitters: DataSketches frequent items (``approx_top_k``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from math import ceil
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,39 +37,18 @@ def approx_distinct_per_window(df: DataFrame, ts: str, value: str, duration: str
                       F.hll_sketch_estimate("sk").cast("long").alias("distinct_uris"))
 
 
-def _misra_gries(column: str, counters: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = None
-        for b in batches:
-            c = b[column].value_counts(dropna=False)
-            counts = c if counts is None else counts.add(c, fill_value=0)
-        if counts is None or counts.empty:
-            return
-        counts = counts.sort_values(ascending=False)
-        if len(counts) > counters:
-            cut = counts.iloc[counters]  # the (counters+1)-th largest count
-            counts = counts[counts > cut] - cut
-        yield pd.DataFrame({column: counts.index.astype(object), "est": counts.values.astype("int64")})
-    return summarize
-
-
 def heavy_hitters(df: DataFrame, column: str = "uri", share: float = 0.01, error: float = 0.001) -> DataFrame:
-    """Values taking at least ``share`` of all rows, with counts within ``error`` × N.
+    """Values taking at least ``share`` of all rows, with counts at most ``error`` × N too high.
 
-    Each partition keeps a Misra-Gries summary of k = 2/error counters (its exact counts less
-    the (k+1)-th largest); summaries are summed per value and reduced to k counters again.
-    Every estimate undercounts by at most N/(k+1) ≤ error·N/2, so reporting values with an
-    estimate of at least (share − error/2)·N returns every true heavy hitter and nothing
-    below (share − error)·N.  Each task holds only its own partition's distinct values.
+    Rows and frequent values are counted in the same pass.  A frequency sketch that tracks t
+    values overcounts by at most 3.5/t × N, so every value with the share is returned, and none
+    below (share − error) × N.  At most 1/(share − error) values can be that frequent.
     """
-    counters = int(2 / error)
-    schema = f"{column} string, est long"
-    n_rows = df.count()
-    local = df.select(column).mapInPandas(_misra_gries(column, counters), schema)
-    merged = local.groupBy(column).agg(F.sum("est").alias("est")).cache()
-    kth = merged.orderBy(F.col("est").desc()).offset(counters).limit(1).collect()
-    cut = kth[0]["est"] if kth else 0
-    threshold = (share - error / 2) * n_rows
-    result = merged.select(column, (F.col("est") - F.lit(cut)).alias("est")).filter(
-        (F.col("est") > 0) & (F.col("est") >= F.lit(threshold)))
-    return result
+    if not 0 < error < share:
+        raise ValueError("error must lie between 0 and share")
+    tracked, most = ceil(3.5 / error), ceil(1 / (share - error))
+    counted = df.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.call_function("approx_top_k", F.col(column), F.lit(min(most, tracked)), F.lit(tracked)).alias("top"))
+    return counted.select("n", F.inline("top").alias(column, "est")).filter(
+        F.col("est") >= share * F.col("n")).select(column, "est")
