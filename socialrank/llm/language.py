@@ -21,6 +21,9 @@ from socialrank.llm.words import chunks, read_bytes
 #: Places that trigrams are hashed into, and centroids per language.
 PLACES, CENTROIDS = 4096, 4
 
+#: Parts of a language among which its sample is sought first.
+PARTS = 64
+
 #: A text is rejected below this share of the lowest cosine that a sample text of its length has.
 TOLERANCE = 0.5
 
@@ -82,10 +85,15 @@ def fit_languages(labelled: DataFrame, sample_rows: int = 2000) -> LanguageModel
     languages = sorted(r[0] for r in rows.select("lang").distinct().limit(sample_rows).collect())
     if not languages:
         return None
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = rows.select("doc_id", "lang").withColumn("nth", F.row_number().over(order))
-    chosen = chosen.where(F.col("nth") <= max(1, sample_rows // len(languages))).select("doc_id", "lang")
-    sample = rows.select("doc_id", "text", "lang").join(chosen, ["doc_id", "lang"], "left_semi").select("text", "lang")
+    each = max(1, sample_rows // len(languages))
+    chosen = rows.select("doc_id", "lang", F.xxhash64("doc_id").alias("hash"))
+    # first within parts of a language, so that no task sorts all rows of a common one
+    for group in (["lang", F.pmod("hash", F.lit(PARTS))], ["lang"]):
+        order = Window.partitionBy(*group).orderBy("hash", "doc_id")
+        chosen = chosen.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= each).drop("nth")
+    # at most sample_rows rows, so they can be sent to every task and texts stay where they are
+    sample = rows.select("doc_id", "text", "lang").join(F.broadcast(chosen.drop("hash")), ["doc_id", "lang"], "left_semi")
+    sample = sample.select("text", "lang")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
