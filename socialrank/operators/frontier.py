@@ -111,3 +111,9 @@ def project_uris(fetches: DataFrame, view: str | None = None) -> DataFrame:
     if view:
         uris.createOrReplaceTempView(view)
     return uris
+
+
+def never_fetched(fetches: DataFrame) -> DataFrame:
+    """Distinct URIs (exact strings) that were tried but never fetched successfully."""
+    tried = fetches.groupBy("uri").agg(F.coalesce(F.max(F.col("status") == "ok"), F.lit(False)).alias("_ok"))
+    return tried.where("not _ok and uri is not null").select("uri")

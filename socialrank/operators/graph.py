@@ -92,15 +92,19 @@ class PartitionedEdges:
         finally:
             spark.conf.set("spark.sql.adaptive.enabled", adaptive)
 
-    def spread(self, values: DataFrame, value: str) -> DataFrame:
-        """(dst, s): Σ value(src) × weight over edges whose src has a value."""
+    def spread(self, values: DataFrame, value: str, by: tuple[str, ...] = ()) -> DataFrame:
+        """(dst, s): Σ value(src) × weight over edges whose src has a value.
+
+        With ``by`` a source has a value for each of those columns' keys, and so has a target.
+        Values of hot sources are then too many to promise a small broadcast.
+        """
         vals = values.withColumnRenamed("id", "src")
-        parts = self.cold.join(vals, "src").select("dst", (F.col(value) * F.col("weight")).alias("c"))
+        sent = ["dst", *by, (F.col(value) * F.col("weight")).alias("c")]
+        parts = self.cold.join(vals, "src").select(*sent)
         if self.has_hot:
-            hot_vals = F.broadcast(vals.join(F.broadcast(self.hot_ids), "src"))
-            parts = parts.unionByName(
-                self.hot.join(hot_vals, "src").select("dst", (F.col(value) * F.col("weight")).alias("c")))
-        return parts.groupBy("dst").agg(F.sum("c").alias("s"))
+            hot_vals = vals.join(F.broadcast(self.hot_ids), "src")
+            parts = parts.unionByName(self.hot.join(hot_vals if by else F.broadcast(hot_vals), "src").select(*sent))
+        return parts.groupBy("dst", *by).agg(F.sum("c").alias("s"))
 
 
 def pagerank(
@@ -125,19 +129,20 @@ def pagerank(
 
 
 def pagerank_from(
-    vertices: DataFrame, edges: DataFrame, start: DataFrame, d: float = 0.85, eps: float = 1e-6,
+    vertices: DataFrame, edges: DataFrame, start: DataFrame, d: float = 0.85, tol: float = 1e-3,
     max_iter: int | None = None,
 ) -> DataFrame:
     """PageRank warm-started from earlier ranks ``start`` (id, rank) after the graph changed.
 
-    Vertices without an earlier rank start at 1/n.  Uses the same round as ``pagerank``.
+    Vertices without an earlier rank start at 1/n.  Uses the same round as ``pagerank``, until no
+    rank moves by more than ``tol`` of 1/n.
     """
     n = vertices.select("id").distinct().count()
     if n == 0:
         return vertices.sparkSession.createDataFrame([], "id bigint, rank double")
     seeded = vertices.select("id").distinct().join(start, "id", "left").select(
         "id", F.coalesce(F.col("rank"), F.lit(1.0 / n)).alias("rank"))
-    return _iterate(weighted_edges(edges), _checkpoint(seeded), n, d, eps, max_iter)
+    return _iterate(weighted_edges(edges), _checkpoint(seeded), n, d, tol / n, max_iter)
 
 
 def _iterate(wedges: DataFrame, ranks: DataFrame, n: int, d: float, eps: float,
@@ -178,9 +183,9 @@ def delta_pagerank(
         return spark.createDataFrame([], "id bigint, rank double")
     if threshold is None:
         threshold = 1e-4 / n
-    edges = adj.select("src", F.explode("targets").alias("dst"))
-    wedges = PartitionedEdges(weighted_edges(edges))
-    sends = edges.join(adj.select("src", "deg"), "src").select(
+    edges = adj.select("src", "deg", F.explode("targets").alias("dst"))
+    wedges = PartitionedEdges(edges.groupBy("src", "dst").agg(F.sum(1 / F.col("deg")).alias("weight")))
+    sends = edges.select(
         F.col("dst").alias("id"), (F.lit(d / n) / F.col("deg")).alias("v")
     ).unionByName(adj.select(F.col("src").alias("id"), F.lit((1 - d) / n).alias("v")))
     init = _checkpoint(sends.groupBy("id").agg(F.sum("v").alias("rank")))

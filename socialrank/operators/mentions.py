@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from socialrank.operators.graph import PartitionedEdges, _checkpoint, materialize
+from socialrank.operators.graph import PartitionedEdges, _checkpoint, materialize, weighted_edges
 
 
 def distinct_posts(posts: DataFrame, *columns: str) -> DataFrame:
@@ -113,6 +113,34 @@ def mention_authority(
         "user_id", F.coalesce(F.col("rank"), F.lit(0.0)).alias("rank"))
 
 
+def topic_authority(
+    scores: DataFrame, posts: DataFrame, alpha: float = 0.1, rel_tol: float = 1e-5,
+) -> DataFrame:
+    """Authority that users draw, through mentions, from the authors of posts matching each query.
+
+    r(v) = α·p(v) + (1 − α)·Σ r(u)/out(u) over users u mentioning v, where p(v) is the share of the
+    query's ``scores`` (query_id, doc_id, score) on posts by v.  Each round passes on what the last
+    one added, along one more mention, until it adds no more than ``rel_tol`` of any user's
+    authority.  Returns (query_id, user_id, authority) for users with any.
+    """
+    authors = distinct_posts(posts, F.col("id").alias("doc_id"), F.col("user.id").alias("id")).where("id is not null")
+    own = scores.join(authors, "doc_id").groupBy("query_id", "id").agg(F.sum("score").alias("own"))
+    total = own.groupBy("query_id").agg(F.sum("own").alias("total"))
+    start = own.join(total, "query_id").select("query_id", "id", (F.lit(alpha) * F.col("own") / F.col("total")).alias("added"))
+    ranks = _checkpoint(start.withColumn("rank", F.col("added")))
+    mentions = mention_edges(posts).where("src is not null")
+    edges = PartitionedEdges(weighted_edges(mentions))
+    while True:  # ends, as every round adds (1 - alpha) of what the last one did at most
+        more = edges.spread(ranks.where("added > 0").drop("rank"), "added", by=("query_id",)).select(
+            "query_id", F.col("dst").alias("id"), (F.lit(1 - alpha) * F.col("s")).alias("added"))
+        both = ranks.withColumn("added", F.lit(0.0)).unionByName(more.withColumn("rank", F.col("added")))
+        ranks, seen = materialize(
+            both.groupBy("query_id", "id").agg(F.sum("added").alias("added"), F.sum("rank").alias("rank")),
+            F.max(F.col("added") / F.col("rank")).alias("most"))
+        if seen["most"] is None or seen["most"] <= rel_tol:
+            return ranks.select("query_id", F.col("id").alias("user_id"), F.col("rank").alias("authority"))
+
+
 def post_authority(posts: DataFrame, authority: DataFrame) -> DataFrame:
     """(post_id, author_id, authority) per distinct post; 0 when the author has no rank."""
     p = distinct_posts(posts, "id", F.col("user.id").alias("author_id")).withColumnRenamed("id", "post_id")

@@ -7,6 +7,8 @@ folder unless given a folder.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -249,6 +251,29 @@ def crawl_rounds_job(spark: SparkSession, tables_dir: str, rounds: int = 3, size
         F.col("round").cast("int").alias("round"), "uri", "id", "status")
 
 
+def fetch_again(frontier: DataFrame, transport: Callable[..., tuple[int, str | None]], out_dir: str,
+                timeout_s: float = 1.0, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Fetch the URIs of ``frontier`` (entry_seq, uri) by live requests; each gets exactly one outcome.
+
+    ``transport`` and ``keep`` are those of ``fetch_live``.  A URI times out when one of its own requests
+    has no answer within ``timeout_s``.  Replies are written to ``out_dir`` before they are used, so
+    nothing is requested twice; outcomes are published to its topic ``fetched``, and ok and error outcomes
+    to ``visited``.  Returns (uri, id, status, name, friends, error).
+    """
+    spark = frontier.sparkSession
+    asked = fx.with_ids(frontier).where("id is not null").dropDuplicates(["id"]).drop("id")
+    replies = spark.read.parquet(storage.write_version(fx.fetch_live(asked, transport, timeout_s=timeout_s, keep=keep),
+                                                       f"{out_dir}/replies"))
+    late = replies.where(F.col("status") == fx.NO_ANSWER).select(F.col("user_id").alias("_late")).distinct()
+    known = fx.with_ids(frontier.select("entry_seq", "uri")).join(late, F.col("id") == F.col("_late"), "left")
+    out = fx.replay_calls(known, replies).select(
+        "entry_seq", "uri", "id", *fx.outcome_columns(F.col("_late").isNotNull(), "no answer in time"),
+        F.coalesce(fx.crawl_time(), F.current_timestamp()).alias("crawl_ts"))
+    fetched = spark.read.parquet(storage.publish(fx.to_fetch_records(out), f"{out_dir}/fetched", "retries"))
+    storage.publish(fr.visited_uris_of(fetched), f"{out_dir}/visited", "retries")
+    return fetched.select("uri", uri_to_id("uri").alias("id"), "status", "profile.name", "profile.friends", "error")
+
+
 def reply_error_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unusable API replies per endpoint, UTC day and reason, with their share of the day's replies.
 

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from socialrank.functions import json as J
 from socialrank.functions.text import ASCII_TERM, UNICODE_TERM
 from socialrank.operators import mentions as mn
+from socialrank.operators import profiles as pr
 from socialrank.operators import search as sx
 from socialrank.operators.numbering import number_rows
+from socialrank.plans.graph import crawl_graph_pagerank_job
 from socialrank.session import work_path
 from socialrank.sources import storage
 from socialrank.sources.tables import Tables
@@ -121,30 +126,83 @@ def hit_field_job(spark: SparkSession, tables_dir: str, field: str = "user.scree
         "query_id", F.col("doc_id").cast("string").alias("id"), F.coalesce("_v", F.lit(default)).alias("value"))
 
 
+def _stored(spark: SparkSession, table_dir: str, make: Callable[[], DataFrame]) -> DataFrame:
+    """The newest version of the table at ``table_dir``, made and written first when there is none."""
+    if storage.latest_version_path(spark, table_dir) is None:
+        storage.write_version(make(), table_dir)
+    return storage.read_latest(spark, table_dir)
+
+
+def text_index(spark: SparkSession, docs: DataFrame, index_dir: str,
+               pattern: str = ASCII_TERM) -> tuple[DataFrame, DataFrame]:
+    """(idf, vectors) of the texts of ``docs`` (id, text), built once and then read from ``index_dir``.
+
+    Term frequencies are stored first, so that texts are cut into terms only once.
+    """
+    def tf() -> DataFrame:
+        return _stored(spark, f"{index_dir}/tf", lambda: sx.term_frequencies(docs, pattern=pattern))
+
+    idf = _stored(spark, f"{index_dir}/idf", lambda: sx.inverse_doc_frequencies(tf(), F.lit(docs.count())))
+    return idf, _stored(spark, f"{index_dir}/vectors", lambda: sx.tfidf_vectors(tf(), idf))
+
+
+def _ranked_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(id, text, authority) of every post."""
+    everything = Tables(spark, tables_dir).posts
+    ranks = mn.mention_authority(mn.mention_edges(everything), mn.user_directory(everything))
+    posts = Index(spark, tables_dir).posts
+    authority = ranks.select(F.col("user_id").alias("_author"), F.col("rank").alias("authority"))
+    return posts.join(authority, F.col("user.id") == F.col("_author"), "left").select(
+        "id", "text", F.coalesce("authority", F.lit(0.0)).alias("authority"))
+
+
 def search_posts_job(spark: SparkSession, tables_dir: str, k: int = 50, index_dir: str | None = None) -> DataFrame:
     """Top k posts per query by cosine, re-ordered with author authority breaking ties.
 
-    Term frequencies, the idf table, post vectors and post authority are built once and
-    stored as versions of ``index_dir``; the whole query table is then answered with one
-    join on term.
+    The idf table, post vectors and posts with their authority are stored in ``index_dir`` by the
+    first call; later calls with the same folder only answer the query table.  Name a new folder
+    to index newer posts.
     """
-    ix = Index(spark, tables_dir)
     index_dir = index_dir or work_path(spark, "search_index", unique=True)
-    # term frequencies are stored first, so the text is tokenized once for idf and vectors
-    tf = spark.read.parquet(storage.write_version(ix.tf(), f"{index_dir}/tf"))
-    idf_path = storage.write_version(sx.inverse_doc_frequencies(tf, ix.n_docs()), f"{index_dir}/idf")
-    vec_path = storage.write_version(sx.tfidf_vectors(tf, spark.read.parquet(idf_path)), f"{index_dir}/vectors")
-    posts = ix.posts
-    everything = Tables(spark, tables_dir).posts
-    ranks = mn.mention_authority(mn.mention_edges(everything), mn.user_directory(everything))
-    auth_path = storage.write_version(mn.post_authority(posts, ranks), f"{index_dir}/authority")
-    idf, vectors, auth = (spark.read.parquet(p) for p in (idf_path, vec_path, auth_path))
-    scores = sx.cosine_scores(sx.query_vectors(ix.queries, idf), vectors)
-    cut = sx.top_documents(scores, k)
-    joined = cut.join(auth.select(F.col("post_id").alias("doc_id"), "authority"), "doc_id", "left").join(
-        posts.select(F.col("id").alias("doc_id"), "text"), "doc_id", "left").withColumn(
-        "authority", F.coalesce("authority", F.lit(0.0)))
+    posts = _stored(spark, f"{index_dir}/posts", lambda: _ranked_posts(spark, tables_dir))
+    idf, vectors = text_index(spark, posts, index_dir)
+    cut = sx.top_documents(sx.cosine_scores(sx.query_vectors(Tables(spark, tables_dir).search_queries, idf), vectors), k)
+    joined = cut.join(posts.withColumnRenamed("id", "doc_id"), "doc_id")
     w = Window.partitionBy("query_id").orderBy(
         F.round("score", 6).desc(), F.round("authority", 9).desc(), F.col("doc_id").asc())
     return joined.select("query_id", F.row_number().over(w).cast("int").alias("rank"),
                          F.col("doc_id").alias("post_id"), "text", "score", "authority")
+
+
+def _ranked_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(id, name, text, rank) of every crawled profile; the text is its name and what it says about itself."""
+    profiles = pr.merge_profiles(None, Tables(spark, tables_dir).fetch_log).where("id is not null")
+    about = J.member(J.parse("json"), "$.about")
+    told = F.when(J.type_of(about) == "STRING", F.variant_get(about, "$", "string"))
+    text = F.concat(F.coalesce("name", F.lit("")), F.lit(" "), F.coalesce(told, F.lit("")))
+    ranks = crawl_graph_pagerank_job(spark, tables_dir)
+    return profiles.select("id", "name", text.alias("text")).join(ranks, "id", "left").select(
+        "id", "name", "text", F.coalesce("rank", F.lit(0.0)).alias("rank"))
+
+
+def search_profiles_job(spark: SparkSession, tables_dir: str, k: int = 50, index_dir: str | None = None) -> DataFrame:
+    """The k profiles that match each query best by name and self-description.
+
+    Among equal scores the profile with the higher rank in the crawl graph comes first.  Like
+    posts, profiles are indexed in ``index_dir`` by the first call and only read after that.
+    """
+    index_dir = index_dir or work_path(spark, "profile_index", unique=True)
+    profiles = _stored(spark, f"{index_dir}/profiles", lambda: _ranked_profiles(spark, tables_dir))
+    idf, vectors = text_index(spark, profiles, index_dir, UNICODE_TERM)
+    queries = sx.query_vectors(Tables(spark, tables_dir).search_queries, idf, UNICODE_TERM)
+    cut = sx.top_documents(sx.cosine_scores(queries, vectors), k).withColumnRenamed("doc_id", "id")
+    w = Window.partitionBy("query_id").orderBy(
+        F.round("score", 6).desc(), F.round("rank", 12).desc(), F.col("id").asc())
+    return cut.drop("position").join(profiles, "id").select(
+        "query_id", F.row_number().over(w).cast("int").alias("position"), "id", "name", "score", "rank")
+
+
+def topic_authority_job(spark: SparkSession, tables_dir: str, alpha: float = 0.1) -> DataFrame:
+    """Per search query, the authority that users draw from the authors of matching posts."""
+    scores = Index(spark, tables_dir).scores()
+    return mn.topic_authority(scores, Tables(spark, tables_dir).posts, alpha)
