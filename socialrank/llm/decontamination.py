@@ -1,9 +1,10 @@
 """Documents that hold benchmark items, also reworded, found through latent semantic vectors.
 
-Texts are compared as passages of a few dozen words.  A passage is the TF-IDF vector of the
+Texts are compared as passages of a few dozen words, and longer items are cut into parts of no more
+words than that, each of which is looked for.  A passage is the TF-IDF vector of the
 benchmark's terms in it, projected onto the main singular directions of all passages of the corpus;
-these come from one randomised pass over it.  Passages whose latent vector is close to an item's are
-candidates.  A candidate counts when enough of the item's words follow in the same order around
+these come from one randomised pass over it.  Passages whose latent vector is close to that of an
+item's part are candidates.  A candidate counts when enough of the item's words follow in the same order around
 it (their longest common subsequence), and, if the item has an answer, when the answer is there
 too or the item is there nearly word for word.
 """
@@ -29,9 +30,18 @@ DIRECTIONS, SPARE = 64, 8
 #: Power of the inverse frequency by which terms are weighed; over 1, what is special to items prevails.
 EMPHASIS = 3
 
-#: Least cosine of a candidate, and the least share of an item's weight that its passage must hold.
+#: Least cosine of a candidate, and the least share of the weight of an item's part that its passage must hold.
 CLOSE, HEAVY = 0.4, 0.25
 
+#: 64-bit numbers in a signature, which has a bit set for each term that a stretch of text holds.
+SIGNED = 8
+
+#: Stretches of up to twice 2**LEVELS steps have signatures; longer ones would have most bits set.
+LEVELS = 6
+
+#: Cosines that are computed at a time.
+COMPARED = 1 << 21
+
 #: Share of an item's words found from which its answer needn't be there.
 VERBATIM = 0.8
 
@@ -151,6 +161,36 @@ def latent_space(docs: DataFrame, terms: np.ndarray) -> LatentSpace:
     return LatentSpace(weights, span @ vectors[:, main] / scale)
 
 
+def _signatures(table: np.ndarray, known: int) -> np.ndarray:
+    """A signature for each row of ``table``, of its terms below ``known``."""
+    signed = np.zeros((len(table), SIGNED), np.uint64)
+    for column in table.T:
+        rows = np.flatnonzero(column < known)
+        bits = column[rows] % (64 * SIGNED)
+        signed[rows, bits // 64] |= np.uint64(1) << (bits % 64).astype(np.uint64)
+    return signed
+
+
+class _Stretches:
+    """Signatures of any stretch of steps, each put together from two that overlap."""
+
+    def __init__(self, steps: np.ndarray):
+        levels = [steps]
+        for k in range(LEVELS):
+            longer = levels[-1].copy()
+            longer[: -(1 << k)] |= levels[-1][1 << k :]
+            levels.append(longer)
+        self.levels = np.array(levels)
+
+    def missing(self, first: np.ndarray, last: np.ndarray, signed: np.ndarray) -> np.ndarray:
+        """How many bits of ``signed`` the steps ``first`` to ``last`` lack; 0 for stretches without signature."""
+        level = np.log2(last - first + 1).astype(int)
+        short = level <= LEVELS
+        level = np.minimum(level, LEVELS)
+        held = self.levels[level, first] | self.levels[level, last + 1 - (1 << level)]
+        return np.bitwise_count(signed & ~held).sum(axis=1, dtype=int) * short
+
+
 def common_words(item: np.ndarray, words: np.ndarray) -> int:
     """Length of the longest common subsequence, with one bit for each word of ``item``."""
     where: dict[int, int] = {}
@@ -193,14 +233,19 @@ def _search(docs: DataFrame, items: Items, space: LatentSpace, min_common: float
     vectors = np.column_stack([space.basis * space.weights[:, None], space.weights**2])
     vectors = np.vstack([vectors, 0 * vectors[:1]]).astype(np.float32)
     places = [np.searchsorted(items.terms, words) for words in items.words]
-    targets = np.array([vectors[p].sum(axis=0) for p in places])
+    sizes = np.array([len(p) for p in places])
+    parts_of = [np.array_split(p, -(-len(p) // PASSAGE)) for p in places]
+    item_of = np.repeat(np.arange(len(places)), [len(p) for p in parts_of])
+    targets = np.array([vectors[part].sum(axis=0) for parts in parts_of for part in parts])
     targets, needed = targets[:, :-1], HEAVY * targets[:, -1]
     targets /= np.maximum(np.linalg.norm(targets, axis=1, keepdims=True), 1e-9)
+    signed = np.vstack([np.bitwise_or.reduce(_signatures(p[:, None], len(items.terms)), axis=0) for p in places])
 
     def candidates(bounds: np.ndarray, table: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
-        """Text, first word, item and cosine of passages close to an item."""
+        """Text, first word, item and cosine of passages close to a part of an item, with enough of its words around."""
         steps = -(-np.diff(bounds) // STEP)
         owner = np.repeat(np.arange(len(steps)), steps)
+        opening = np.cumsum(steps) - steps
         parts = _summed(table, vectors)
         whole = parts.copy()
         for k in range(1, PASSAGE // STEP):  # a passage is a few steps of the same text
@@ -209,19 +254,31 @@ def _search(docs: DataFrame, items: Items, space: LatentSpace, min_common: float
         chosen = np.flatnonzero(whole[:, -1] >= needed.min())
         latent, mass = whole[chosen, :-1], whole[chosen, -1]
         latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
-        for at in range(0, len(chosen), 4096):
-            cosines = latent[at : at + 4096] @ targets.T
-            for p, item in zip(*np.nonzero((cosines >= CLOSE) & (mass[at : at + 4096, None] >= needed)), strict=True):
-                passage = chosen[at + p]
-                text = owner[passage]
-                start = bounds[text] + (passage - np.searchsorted(owner, text)) * STEP
-                yield int(text), int(start), int(item), float(cosines[p, item])
+        stretches = _Stretches(_signatures(table, len(items.terms)))
+        rows = max(1, COMPARED // len(targets))
+        for at in range(0, len(chosen), rows):
+            cosines = latent[at : at + rows] @ targets.T
+            p, target = np.divmod(np.flatnonzero(cosines >= CLOSE), len(targets))
+            heavy = mass[at + p] >= needed[target]
+            p, target = p[heavy], target[heavy]
+            passage, item = chosen[at + p], item_of[target]
+            text = owner[passage]
+            reach = -(-sizes[item] // STEP)
+            first = np.maximum(opening[text], passage - reach)
+            last = np.minimum(opening[text] + steps[text] - 1, passage + PASSAGE // STEP + reach)
+            # each missing bit is a word that can't be found, so this drops no leak
+            enough = sizes[item] - stretches.missing(first, last, signed[item]) >= min_common * sizes[item] - 1e-6
+            starts = bounds[text] + (passage - opening[text]) * STEP
+            found = (text, starts, item, cosines[p, target])
+            yield from zip(*(x[enough].tolist() for x in found), strict=True)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             best: dict[tuple[int, int], tuple[float, float]] = {}
             for first, bounds, known, table in _passages(batch["text"], items.terms, STEP):
                 for text, at, item, cosine in candidates(bounds, table):
+                    if best.get((first + text, item), (0, 0))[0] == 1:
+                        continue
                     target, answer = places[item], items.answers[item]
                     low = max(bounds[text], at - len(target))
                     around = known[low : min(bounds[text + 1], at + PASSAGE + len(target))]
