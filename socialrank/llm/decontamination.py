@@ -24,13 +24,13 @@ from socialrank.llm.words import chunks, read_words
 #: Words in a passage, and in a step from one passage to the next.
 PASSAGE, STEP = 32, 8
 
-#: Singular directions, and random directions more than that from which they are found.
+#: Singular directions, at least, and random directions more than that from which they are found.
 DIRECTIONS, SPARE = 64, 8
 
 #: Power of the inverse frequency by which terms are weighed; over 1, what is special to items prevails.
 EMPHASIS = 3
 
-#: Least cosine of a candidate, and the least share of the weight of an item's part that its passage must hold.
+#: Least cosine of a candidate for a part as long as a passage, and the least share of the weight of an item's part that its passage must hold.
 CLOSE, HEAVY = 0.4, 0.25
 
 #: 64-bit numbers in a signature, which has a bit set for each term that a stretch of text holds.
@@ -129,7 +129,8 @@ def latent_space(docs: DataFrame, terms: np.ndarray) -> LatentSpace:
     without a second pass.
     """
     weights = term_weights(docs, terms)
-    width = DIRECTIONS + SPARE
+    directions = max(DIRECTIONS, int(len(terms) ** 0.5))  # more terms need more room to stay apart
+    width = directions + SPARE
     random = np.random.default_rng(11).standard_normal((len(terms), width))
     names = [f"z{k}" for k in range(width)]
 
@@ -156,7 +157,7 @@ def latent_space(docs: DataFrame, terms: np.ndarray) -> LatentSpace:
     span, _ = np.linalg.qr(image)
     inner = (span.T @ image) @ np.linalg.pinv(span.T @ random)
     values, vectors = np.linalg.eigh((inner + inner.T) / 2)
-    main = np.argsort(-values)[:DIRECTIONS]
+    main = np.argsort(-values)[:directions]
     scale = np.sqrt(np.maximum(values[main], values.max() * 1e-9))
     return LatentSpace(weights, span @ vectors[:, main] / scale)
 
@@ -239,6 +240,8 @@ def _search(docs: DataFrame, items: Items, space: LatentSpace, min_common: float
     targets = np.array([vectors[part].sum(axis=0) for parts in parts_of for part in parts])
     targets, needed = targets[:, :-1], HEAVY * targets[:, -1]
     targets /= np.maximum(np.linalg.norm(targets, axis=1, keepdims=True), 1e-9)
+    # other words fill the rest of a passage that holds a short part, and turn its vector away
+    close = CLOSE * np.sqrt([len(part) / PASSAGE for parts in parts_of for part in parts]).astype(np.float32)
     signed = np.vstack([np.bitwise_or.reduce(_signatures(p[:, None], len(items.terms)), axis=0) for p in places])
 
     def candidates(bounds: np.ndarray, table: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
@@ -258,7 +261,7 @@ def _search(docs: DataFrame, items: Items, space: LatentSpace, min_common: float
         rows = max(1, COMPARED // len(targets))
         for at in range(0, len(chosen), rows):
             cosines = latent[at : at + rows] @ targets.T
-            p, target = np.divmod(np.flatnonzero(cosines >= CLOSE), len(targets))
+            p, target = np.divmod(np.flatnonzero(cosines >= close), len(targets))
             heavy = mass[at + p] >= needed[target]
             p, target = p[heavy], target[heavy]
             passage, item = chosen[at + p], item_of[target]
@@ -281,8 +284,12 @@ def _search(docs: DataFrame, items: Items, space: LatentSpace, min_common: float
                         continue
                     target, answer = places[item], items.answers[item]
                     low = max(bounds[text], at - len(target))
-                    around = known[low : min(bounds[text + 1], at + PASSAGE + len(target))]
-                    share = common_words(target, around) / len(target)
+                    high = min(bounds[text + 1], at + PASSAGE + len(target))
+                    # stretches of three times the item, as the few words of a short one soon turn up in longer ones
+                    starts = range(low, max(low + 1, high - 2 * len(target)), len(target))
+                    stretches = [known[a : min(a + 3 * len(target), high)] for a in starts]
+                    common, best_at = max((common_words(target, words), -k) for k, words in enumerate(stretches))
+                    share, around = common / len(target), stretches[-best_at]
                     if share < min_common or share <= best.get((first + text, item), (0, 0))[0]:
                         continue
                     if share >= VERBATIM or not len(answer) or _holds(around, np.searchsorted(items.terms, answer)):
