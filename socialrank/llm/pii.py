@@ -3,8 +3,8 @@
 Patterns find e-mail and network addresses, card and phone numbers.  Each distinct value is an
 entity to protect.  Terms that stand near an entity may identify it as well as the value does
 (a nickname beside an address).  How much a term discloses is estimated from the corpus: the
-share of the documents holding the term in which it stands beside the entity, and by how many
-bits that exceeds the entity's share of all documents.  Terms above both thresholds are treated
+share of the texts holding the term in which it stands beside the entity, and by how many bits
+that exceeds the entity's share of all documents.  Copies of a text with either count once.  Terms above both thresholds are treated
 as personal data wherever they occur.
 """
 
@@ -63,6 +63,9 @@ TERM = r"\p{L}{4,}"
 #: Up to so many disclosing terms are looked up in place; more are joined by a shuffle of terms and texts.
 SENT_TERMS = 20_000
 
+#: Hashes of up to so many copied texts are sent to every task; more are joined by a shuffle.
+SENT_COPIES = 500_000
+
 #: Characters on either side of an entity in which terms count as standing near it.
 NEAR = 60
 
@@ -75,33 +78,49 @@ def _terms(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0)))
 
 
+def _holders(docs: DataFrame) -> DataFrame:
+    """How many different texts of ``docs`` hold each term (term, held)."""
+    docs = docs.select("text", F.xxhash64("text").alias("which"))
+    texts = settled(docs.groupBy("which").agg(F.count(F.lit(1)).alias("copies")))
+    copies = texts.where("copies > 1")
+    copied = copies.count()
+    if copied:
+        docs = docs.join(F.broadcast(copies) if copied <= SENT_COPIES else copies, "which", "left")
+    else:
+        docs = docs.withColumn("copies", F.lit(1))
+    # the shares of all copies of a text add up to one
+    terms = docs.select(F.explode(_terms(F.col("text"))).alias("term"), (1 / F.coalesce("copies", F.lit(1))).alias("share"))
+    return terms.groupBy("term").agg(F.round(F.sum("share")).alias("held"))
+
+
 def disclosing_terms(
     found: DataFrame, docs: DataFrame, min_contexts: int, min_share: float, min_bits: float
 ) -> DataFrame:
     """Terms that reveal an entity, from texts with their ``spans`` and all ``docs``.
 
-    A term needs ``min_contexts`` different surroundings beside the entity, in at least half of
-    the documents that hold both, so that copies of one text don't count as evidence.
+    A term needs ``min_contexts`` different surroundings beside the entity.  Copies of a text neither
+    add to the evidence nor take from it.
     """
-    mention = found.select("doc_id", "text", F.explode("spans").alias("span"))
+    mention = found.select("text", F.xxhash64("text").alias("which"), F.explode("spans").alias("span"))
     start, end = F.col("span.start").cast("int"), F.col("span.end").cast("int")
     left = F.substring("text", F.greatest(start - NEAR, F.lit(0)) + 1, F.least(start, F.lit(NEAR)))
     near = mention.select(
-        "doc_id",
+        "which",
         F.lower(F.substring("text", start + 1, end - start)).alias("entity"),
         # a word cut at either end is not a term
         F.when(start > NEAR, F.regexp_replace(left, r"^\p{L}+", "")).otherwise(left).alias("left"),
         F.regexp_replace(F.substring("text", end + 1, F.lit(NEAR)), r"\p{L}+$", "").alias("right"),
     )
     near = near.withColumn("context", F.xxhash64("left", "right"))
-    pairs = near.select("doc_id", "entity", "context", F.explode(_terms(F.concat_ws(" ", "left", "right"))).alias("term"))
-    by_context = pairs.groupBy("term", "entity", "context").agg(F.count_distinct("doc_id").alias("docs"))
-    evidence = by_context.groupBy("term", "entity").agg(F.count(F.lit(1)).alias("contexts"), F.sum("docs").alias("together"))
-    evidence = settled(evidence.where((F.col("contexts") >= min_contexts) & (2 * F.col("contexts") >= F.col("together"))))
+    pairs = near.select("which", "entity", "context", F.explode(_terms(F.concat_ws(" ", "left", "right"))).alias("term"))
+    evidence = pairs.groupBy("term", "entity").agg(
+        F.count_distinct("context").alias("contexts"), F.count_distinct("which").alias("together")
+    )
+    evidence = settled(evidence.where(F.col("contexts") >= min_contexts))
     if evidence.isEmpty():
         return evidence.select("term")
-    held = docs.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("held"))
-    entities = near.groupBy("entity").agg(F.count_distinct("doc_id").alias("mentioned"))
+    held = _holders(docs)
+    entities = near.groupBy("entity").agg(F.count_distinct("which").alias("mentioned"))
     share = F.least(F.col("together") / F.col("held"), F.lit(1.0))
     bits = F.log2(share * docs.count() / F.col("mentioned"))
     judged = evidence.join(held, "term").join(entities, "entity")
