@@ -57,8 +57,8 @@ RULES = (
     Rule("phone", r"\+[0-9][\x20().0-9-]+[0-9]", _is_phone, hint="+"),
 )
 
-#: A term: a run of letters, of at least this many.
-TERM = r"\p{L}{4,}"
+#: A term: a whole word of letters, marks and digits.
+TERM = r"[\p{L}\p{M}\p{Nd}]++"
 
 #: Up to so many disclosing terms are looked up in place; more are joined by a shuffle of terms and texts.
 SENT_TERMS = 20_000
@@ -104,12 +104,13 @@ def disclosing_terms(
     mention = found.select("text", F.xxhash64("text").alias("which"), F.explode("spans").alias("span"))
     start, end = F.col("span.start").cast("int"), F.col("span.end").cast("int")
     left = F.substring("text", F.greatest(start - NEAR, F.lit(0)) + 1, F.least(start, F.lit(NEAR)))
+    right = F.substring("text", end + 1, F.lit(NEAR))
     near = mention.select(
         "which",
         F.lower(F.substring("text", start + 1, end - start)).alias("entity"),
         # a word cut at either end is not a term
-        F.when(start > NEAR, F.regexp_replace(left, r"^\p{L}+", "")).otherwise(left).alias("left"),
-        F.regexp_replace(F.substring("text", end + 1, F.lit(NEAR)), r"\p{L}+$", "").alias("right"),
+        F.when(start > NEAR, F.regexp_replace(left, f"^{TERM}", "")).otherwise(left).alias("left"),
+        F.when(F.char_length("text") > end + NEAR, F.regexp_replace(right, f"{TERM}$", "")).otherwise(right).alias("right"),
     )
     near = near.withColumn("context", F.xxhash64("left", "right"))
     pairs = near.select("which", "entity", "context", F.explode(_terms(F.concat_ws(" ", "left", "right"))).alias("term"))
