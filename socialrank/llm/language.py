@@ -3,7 +3,8 @@
 A text is the TF-IDF vector of its byte trigrams, hashed into a fixed number of places and
 normalised.  The vectors of each language in a labelled sample are clustered, and a text gets the
 language of the centroid with the highest cosine.  A text is rejected when it lies much farther
-from every centroid than any sample text of its length.
+from every centroid than nearly all sample texts of its length.  A few sample texts with a wrong
+label neither get a centroid nor move that limit.
 """
 
 from __future__ import annotations
@@ -24,8 +25,11 @@ PLACES, CENTROIDS = 4096, 4
 #: Parts of a language among which its sample is sought first.
 PARTS = 64
 
-#: A text is rejected below this share of the lowest cosine that a sample text of its length has.
-TOLERANCE = 0.5
+#: A text is rejected below this share of a low quantile of the cosines that sample texts of its length have.
+TOLERANCE, LOW = 0.5, 0.05
+
+#: Least share of a language's sample texts that a centroid stands for.
+LEAST = 0.02
 
 _PLAIN = np.arange(256, dtype=np.uint32)
 _PLAIN[65:91] += 32
@@ -63,17 +67,23 @@ def _length_class(counts: np.ndarray) -> np.ndarray:
     return np.minimum(np.log2(1 + counts.sum(axis=1)).astype(int), 15)
 
 
+def _centre(rows: np.ndarray) -> np.ndarray:
+    total = rows.sum(axis=0)
+    return total / max(np.linalg.norm(total), 1e-9)
+
+
 def _cluster(rows: np.ndarray, k: int) -> np.ndarray:
-    """Spherical k-means from rows that lie far apart."""
-    centres = rows.mean(axis=0, keepdims=True)
+    """Spherical k-means from groups of rows that lie far apart; clusters of very few rows are left out."""
+    few = max(2, round(LEAST * len(rows)))
+    centres = _centre(rows)[None]
     while len(centres) < min(k, len(rows)):
-        centres = np.vstack([centres, rows[np.argmin((rows @ centres.T).max(axis=1))]])
+        far = rows[np.argsort((rows @ centres.T).max(axis=1))[int(LOW * len(rows))]]
+        centres = np.vstack([centres, _centre(rows[np.argsort(-(rows @ far))[:few]])])
     for _ in range(10):
         nearest = (rows @ centres.T).argmax(axis=1)
-        sums = [rows[nearest == c].sum(axis=0) if (nearest == c).any() else centres[c] for c in range(len(centres))]
-        centres = np.array(sums)
-        centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-9)
-    return centres
+        centres = np.array([_centre(rows[nearest == c]) if (nearest == c).any() else centres[c] for c in range(len(centres))])
+    sizes = np.bincount((rows @ centres.T).argmax(axis=1), minlength=len(centres))
+    return centres[sizes >= min(few, sizes.max())]
 
 
 def fit_languages(labelled: DataFrame, sample_rows: int = 2000) -> LanguageModel | None:
@@ -114,7 +124,7 @@ def fit_languages(labelled: DataFrame, sample_rows: int = 2000) -> LanguageModel
     floors, lengths = np.zeros(16, np.float32), _length_class(counts)
     for k in range(16):  # short texts have few trigrams and lie farther from any centroid
         longer = nearest[lengths == k]
-        floors[k] = TOLERANCE * longer.min() if len(longer) >= 20 else floors[k - 1] if k else 0
+        floors[k] = TOLERANCE * np.quantile(longer, LOW) if len(longer) >= 20 else floors[k - 1] if k else 0
     return LanguageModel(languages, weights, centroids, np.repeat(np.arange(len(groups)), [len(g) for g in groups]), floors)
 
 
