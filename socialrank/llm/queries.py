@@ -8,12 +8,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from socialrank.llm.class_model import fit_class_model, score_texts
 from socialrank.llm.decontamination import find_leaks
 from socialrank.llm.language import fit_languages, identify_languages
+from socialrank.llm.licence_texts import NAMES
+from socialrank.llm.licences import scan_licences
 from socialrank.llm.line_dedup import drop_shared_lines
 from socialrank.llm.near_duplicates import near_duplicates
 from socialrank.llm.pieces import encode_texts
@@ -108,3 +110,26 @@ def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
         "base_score", "score",
     )
+
+
+#: Phrases that hint at a licence without telling its version.
+LICENCE_HINTS = [("cc-by", "cc by"), ("gpl", "general public license"), ("reserved", "all rights reserved")]
+
+
+def licence_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences that each document names or quotes, and where phrases that hint at one stand."""
+    found = scan_licences(read_table(spark, tables_dir, "documents"), names=[*LICENCE_HINTS, *NAMES])
+    hints = F.filter("licences", lambda s: s["label"].isin([label for label, _ in LICENCE_HINTS]))
+
+    def labels(spans: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(spans["label"])), ",")
+
+    return found.withColumn("hints", hints).select(
+        "doc_id", "n_words",
+        F.size("hints").cast("long").alias("n_base"),
+        F.array_min(F.col("hints")["start"]).alias("first_word"),
+        F.array_max(F.col("hints")["start"]).alias("last_word"),
+        labels(F.col("hints")).alias("base_labels"),
+        labels(F.col("licences")).alias("labels"),
+        F.coalesce(F.array_max(F.col("licences")["covered"]), F.lit(0.0)).alias("score"),
+    )
