@@ -11,6 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from socialrank.llm.ball_tree import search_ranked
 from socialrank.llm.class_model import fit_class_model, score_texts
 from socialrank.llm.decontamination import find_leaks
 from socialrank.llm.language import fit_languages, identify_languages
@@ -133,3 +134,8 @@ def licence_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
         labels(F.col("licences")).alias("labels"),
         F.coalesce(F.array_max(F.col("licences")["covered"]), F.lit(0.0)).alias("score"),
     )
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best documents for each benchmark item by the terms they share."""
+    return search_ranked(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
