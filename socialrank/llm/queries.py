@@ -21,6 +21,7 @@ from socialrank.llm.line_dedup import drop_shared_lines
 from socialrank.llm.near_duplicates import near_duplicates
 from socialrank.llm.pieces import encode_texts
 from socialrank.llm.pii import find_personal_data
+from socialrank.llm.prefix_trie import branch_conversations, build_trie, read_turns
 from socialrank.llm.quality import judge_quality
 from socialrank.llm.secrets import find_secrets
 from socialrank.llm.sharding import shuffle_into_shards
@@ -139,3 +140,8 @@ def licence_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten best documents for each benchmark item by the terms they share."""
     return search_ranked(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def conversation_trie(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shared beginnings of branched conversations: members, branches and what sharing saves, for each."""
+    return build_trie(*branch_conversations(read_turns(read_table(spark, tables_dir, "conversations"))))
