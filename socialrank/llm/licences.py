@@ -163,6 +163,8 @@ class LicenceTexts:
         at = np.flatnonzero(together)
         codes = symbols[at] * len(self.words) + symbols[at + 1]
         at = at[self.pairs[np.minimum(np.searchsorted(self.pairs, codes), len(self.pairs) - 1)] == codes]
+        if not len(at):
+            return symbols, at, at
         opens = np.flatnonzero(np.diff(at, prepend=-2) > 1)
         shuts = np.append(opens[1:], len(at)) - 1
         return symbols, at[opens], at[shuts] + 2

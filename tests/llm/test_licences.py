@@ -56,6 +56,8 @@ def test_odd_rows_have_no_licence_and_none_is_lost(spark):
     got = sorted((r.doc_id or 0, r.n_words, len(r.licences)) for r in scan_licences(docs).collect())
     assert got == [(0, 2, 1), (1, 0, 0), (1, 0, 0), (2, 0, 0), (3, 1, 0), (4, 100_000, 50_000)]
     assert scan_licences(docs.limit(0)).count() == 0
+    (row,) = scan_licences(spark.createDataFrame([(5, "no two words in order")], SCHEMA)).collect()
+    assert (row.n_words, row.licences) == (5, [])
 
 
 def test_names_of_one_word_are_refused(spark):
