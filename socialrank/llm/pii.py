@@ -137,7 +137,7 @@ def find_personal_data(
 ) -> DataFrame:
     """Personal data in each text of ``docs`` (doc_id, text; other columns are ignored).
 
-    Returns one row per input row: doc_id, text and spans (start, end, place, kind), ordered by start
+    Returns one row per input row: doc_id, text and spans (start, place, end, kind), ordered by start
     and then by rule; spans of disclosing terms have the kind ``term``.  A null text counts as
     empty.  ``spans.redacted`` replaces the spans in the text.
     """

@@ -117,7 +117,7 @@ def candidates(docs: DataFrame, rules: Iterable[Rule]) -> DataFrame:
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The secrets in each text of ``docs`` (doc_id, text; other columns are ignored).
 
-    Returns one row per input row: doc_id, text and spans (start, end, place, kind), ordered by start and
+    Returns one row per input row: doc_id, text and spans (start, place, end, kind), ordered by start and
     then by rule.  A null text counts as empty.  Rows with the same or no doc_id are each searched
     on their own.
     """

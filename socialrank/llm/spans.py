@@ -1,7 +1,7 @@
 """Places in a text that match a pattern, as column expressions.
 
-A span is (start, end, place, kind): code points with the end exclusive, and the kind's place in the
-list of rules, by which spans with the same start are ordered.
+A span is (start, place, end, kind): code points with the end exclusive, and the kind's place in the
+list of rules.  Sorted as they are, spans are in the order of their starts and then of the rules.
 """
 
 from __future__ import annotations
@@ -12,7 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SPANS = "array<struct<start:bigint,end:bigint,place:int,kind:string>>"
+SPANS = "array<struct<start:bigint,place:int,end:bigint,kind:string>>"
+
+#: Matches that are placed together.  Each one copies the list so far, so it is kept short.
+BLOCK = 256
 
 
 def _always(_: Column) -> Column:
@@ -54,15 +57,27 @@ def find_spans(text: Column, rule: Rule, place: int) -> Column:
         start = state["at"] + F.char_length(item["gap"])
         end = start + F.coalesce(F.char_length(item["match"]), F.lit(0))
         span = F.struct(
-            start.alias("start"), end.alias("end"), F.lit(place).alias("place"), F.lit(rule.kind).alias("kind")
+            start.alias("start"), F.lit(place).alias("place"), end.alias("end"), F.lit(rule.kind).alias("kind")
         )
         good = item["match"].isNotNull() & rule.holds(item["part"])
-        return F.struct(
-            end.alias("at"), F.when(good, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans")
-        )
-
-    start = F.expr(f"named_struct('at', 0L, 'spans', cast(array() as {SPANS}))")
-    found = F.aggregate(parts, start, lambda s, x: step(s, x).cast(f"struct<at:bigint,spans:{SPANS}>"), lambda s: s["spans"])
+        spans = F.when(good, F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
+        return F.struct(end.alias("at"), spans.alias("spans")).cast(f"struct<at:bigint,spans:{SPANS}>")
+
+    def placed(parts: Column) -> Column:
+        def block(state: Column, number: Column) -> Column:
+            return F.aggregate(
+                F.slice(parts, number * BLOCK + 1, F.lit(BLOCK)),
+                F.struct(state["at"].alias("at"), no_spans().alias("spans")),
+                step,
+                lambda s: F.struct(s["at"].alias("at"), F.concat(state["blocks"], F.array(s["spans"])).alias("blocks")),
+            )
+
+        numbers = F.sequence(F.lit(0), F.floor((F.size(parts) - 1) / BLOCK).cast("int"))
+        start = F.expr(f"named_struct('at', 0L, 'blocks', cast(array() as array<{SPANS}>))")
+        return F.aggregate(numbers, start, block, lambda s: F.flatten(s["blocks"]))
+
+    # as the element of an array, the parts are found once and not again for each block
+    found = F.transform(F.array(parts), placed)[0]
     return F.when(F.contains(text, F.lit(rule.hint)) & F.regexp_like(text, pattern), found).otherwise(no_spans())
 
 
