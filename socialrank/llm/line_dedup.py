@@ -26,18 +26,21 @@ def _lines(text: Column) -> Column:
 
 
 def _line_keys(docs: DataFrame, min_chars: int) -> DataFrame:
-    """One row per document and line that is long enough: doc_id, the key's 128-bit hash, pos."""
-    lines = docs.where("doc_id is not null").select("doc_id", F.posexplode(_lines(F.col("text"))).alias("pos", "line"))
+    """One row per row of ``docs`` and line that is long enough: doc_id, text_hash, the key's 128-bit hash, pos."""
+    lines = docs.where("doc_id is not null").select(
+        "doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(_lines(F.col("text"))).alias("pos", "line")
+    )
     lines = lines.where(F.octet_length("line") >= min_chars)
-    key = lines.select("doc_id", "pos", F.btrim("line", F.lit(BLANKS)).alias("key")).where(F.char_length("key") >= min_chars)
-    low = key.select("doc_id", "pos", ascii_lower(F.col("key")).alias("key"))
-    return low.select("doc_id", "pos", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"))
+    key = lines.select("doc_id", "text_hash", "pos", F.btrim("line", F.lit(BLANKS)).alias("key")).where(F.char_length("key") >= min_chars)
+    low = key.select("doc_id", "text_hash", "pos", ascii_lower(F.col("key")).alias("key"))
+    return low.select("doc_id", "text_hash", "pos", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"))
 
 
 def keep_bitmaps(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> DataFrame:
     """Bitmaps of the lines that documents keep, for those that lose any.
 
-    Takes doc_id and text; returns doc_id, n_dropped and keep, an array of 64-bit words in which
+    Takes doc_id and text; returns doc_id, text_hash (which tells rows with the same doc_id apart),
+    n_dropped and keep, an array of 64-bit words in which
     bit i mod 64 of word i div 64 is set when line i stays.  Words beyond the last line lost are
     left out: their lines stay.
     """
@@ -58,17 +61,17 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> Dat
         .where((F.col("nth") == 1) & (F.col("docs") >= min_docs))
         .select("h1", "h2", "latest")
     )
-    lost = keys.join(holders, ["h1", "h2"]).where("doc_id != latest").select("doc_id", "pos").distinct()
-    words = lost.groupBy("doc_id", F.floor(F.col("pos") / 64).cast("int").alias("word")).agg(
+    lost = keys.join(holders, ["h1", "h2"]).where("doc_id != latest").select("doc_id", "text_hash", "pos").distinct()
+    words = lost.groupBy("doc_id", "text_hash", F.floor(F.col("pos") / 64).cast("int").alias("word")).agg(
         F.bit_or(F.expr("shiftleft(1L, pos % 64)")).alias("lost"), F.count(F.lit(1)).alias("n")
     )
-    per_doc = words.groupBy("doc_id").agg(
+    per_doc = words.groupBy("doc_id", "text_hash").agg(
         F.map_from_entries(F.collect_list(F.struct("word", "lost"))).alias("lost"),
         F.max("word").alias("last"),
         F.sum("n").alias("n_dropped"),
     )
     keep = F.transform(F.sequence(F.lit(0), F.col("last")), lambda w: F.bitwise_not(F.coalesce(F.col("lost")[w], F.lit(0).cast("long"))))
-    return per_doc.select("doc_id", "n_dropped", keep.alias("keep"))
+    return per_doc.select("doc_id", "text_hash", "n_dropped", keep.alias("keep"))
 
 
 def drop_shared_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> DataFrame:
@@ -76,26 +79,26 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -
 
     A key of at least ``min_chars`` characters that at least ``min_docs`` documents hold loses all
     its lines except those in the document with the largest doc_id.  A null text is one empty
-    line and comes back empty.  Rows that repeat a doc_id count as one document; rows without a
-    doc_id stay as they are.  Other columns pass through; columns of the input named n_lines or
-    n_dropped are replaced.
+    line and comes back empty.  Rows that repeat a doc_id count as one document, though each loses
+    only lines of its own; rows without a doc_id stay as they are.  Other columns pass through;
+    columns of the input named n_lines or n_dropped are replaced.
     """
     others = [c for c in docs.columns if c.lower() not in ("n_lines", "n_dropped")]
     slim = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    marks = keep_bitmaps(slim, min_chars, min_docs).select(
-        F.col("doc_id").alias("_doc"), F.col("n_dropped").alias("_lost"), F.col("keep").alias("_keep")
-    )
-    joined = docs.select(*others).join(marks, F.col("doc_id") == F.col("_doc"), "left")
+    marks = keep_bitmaps(slim, min_chars, min_docs)
+    # in a struct, no column of the input can have the name of one used here
+    rows = docs.select(F.struct(*others).alias("row"))
+    same = (F.col("row.doc_id") == F.col("doc_id")) & (F.xxhash64(F.col("row.text").cast("string")) == F.col("text_hash"))
+    joined = rows.join(marks, same, "left")
 
     def stays(_: Column, i: Column) -> Column:
-        word = F.get("_keep", F.shiftright(i, 6))
+        word = F.get("keep", F.shiftright(i, 6))
         return word.isNull() | (F.getbit(word, i % 64) == 1)
 
-    text = F.when(F.col("_keep").isNull(), F.coalesce("text", F.lit(""))).otherwise(
-        F.array_join(F.filter(_lines(F.col("text")), stays), "\n")
-    )
+    lines = _lines(F.col("row.text"))
+    text = F.when(F.col("keep").isNull(), F.coalesce("row.text", F.lit(""))).otherwise(F.array_join(F.filter(lines, stays), "\n"))
     return joined.select(
-        *[text.alias(c) if c == "text" else F.col(c) for c in others],
-        F.size(_lines(F.col("text"))).cast("long").alias("n_lines"),
-        F.coalesce("_lost", F.lit(0)).cast("long").alias("n_dropped"),
+        *[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in others],
+        F.size(lines).cast("long").alias("n_lines"),
+        F.coalesce("n_dropped", F.lit(0)).cast("long").alias("n_dropped"),
     )
