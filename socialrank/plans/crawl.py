@@ -11,10 +11,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from socialrank.functions.ids import DEFAULT_PREFIX, profile_uri, uri_to_id
 from socialrank.operators import fetch as fx
 from socialrank.operators import frontier as fr
+from socialrank.operators import priority
 from socialrank.operators import profiles as pr
 from socialrank.operators import replies as rp
 from socialrank.session import work_path
@@ -251,6 +253,51 @@ def crawl_rounds_job(spark: SparkSession, tables_dir: str, rounds: int = 3, size
         F.col("round").cast("int").alias("round"), "uri", "id", "status")
 
 
+def priority_crawl_job(spark: SparkSession, tables_dir: str, last_round: int = 5, share: float = 0.5,
+                       capacity: int | None = None, prefix: str = DEFAULT_PREFIX,
+                       run_dir: str | None = None) -> DataFrame:
+    """Crawl outward from the seeds with limited capacity, the most-linked unvisited profiles first.
+
+    Round 0 fetches the seeds.  Each element of a fetched friend list is a link to that friend, and links
+    add up over the rounds.  A later round fetches the first ``share`` of the waiting profiles (or
+    ``capacity`` profiles, if that is less); the others keep waiting.  Whatever was fetched counts as
+    visited, with any status.  The crawl ends after ``last_round`` or when nothing waits.
+
+    Under ``run_dir``, each round publishes its URIs to the topic ``frontier`` and their outcomes to
+    ``fetched``, and then stores the queue it leaves.  A round whose queue is stored is complete: called
+    again with the same folder, the job goes on after the last one.  The visited set is the given one
+    and the frontier topic; only profiles with new links are looked up in it.  Returns (uri, id, round,
+    links, status), where links are those known before the round.
+    """
+    t = Tables(spark, tables_dir)
+    run_dir = run_dir or work_path(spark, "priority_crawl", unique=True)
+    frontier, fetched = f"{run_dir}/frontier", f"{run_dir}/fetched"
+    chosen = fr.inject_seeds(t.seed_ids, prefix).select("uri", F.lit(0).cast("long").alias("links"))
+    queue = None
+    for r in range(last_round + 1):
+        part, left = f"round-{r}", f"{run_dir}/queue/round={r}"
+        if not storage.is_complete(spark, left):
+            if queue is not None:
+                chosen = priority.take_first(queue, share, capacity).select(profile_uri("id", prefix).alias("uri"), "links")
+            chosen = spark.read.parquet(storage.publish(chosen, frontier, part))
+            if chosen.isEmpty():
+                break
+            outcomes = fx.assemble_fetches(chosen, t.api_replies).select(
+                "uri", "id", F.lit(r).alias("round"), "links", "status", "friends")
+            outcomes = spark.read.parquet(storage.publish(outcomes, fetched, part))
+            links = outcomes.where("status = 'ok'").select(F.explode("friends").alias("id")).where("id is not null")
+            links = links.groupBy("id").agg(F.count(F.lit(1)).alias("links")).withColumn("uri", profile_uri("id", prefix))
+            seen = t.visited_uris.select("uri").unionByName(spark.read.parquet(frontier).select("uri"))
+            waiting = fr.filter_unseen(links, seen).select("id", "links")
+            if queue is not None:
+                still = queue.join(outcomes.select("id"), "id", "left_anti").select("id", "links")
+                waiting = waiting.unionByName(still).groupBy("id").agg(F.sum("links").alias("links"))
+            priority.store_queue(waiting, left)
+        queue = priority.read_queue(spark, left)
+    outcome = T.StructType.fromDDL("uri string, id long, round int, links long, status string")
+    return storage.read_topic(spark, fetched, outcome).where(F.col("round") <= last_round)
+
+
 def fetch_again(frontier: DataFrame, transport: Callable[..., tuple[int, str | None]], out_dir: str,
                 timeout_s: float = 1.0, keep: tuple[str, ...] = ()) -> DataFrame:
     """Fetch the URIs of ``frontier`` (entry_seq, uri) by live requests; each gets exactly one outcome.

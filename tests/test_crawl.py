@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from socialrank.functions.ids import uri_to_id
 from socialrank.operators import fetch as fx
 from socialrank.operators import monitoring as mo
+from socialrank.operators import priority
 from socialrank.operators import windows as wn
 from socialrank.plans import crawl, graph, monitoring, streams
 from tests.conftest import data_dir
@@ -405,3 +406,44 @@ def test_frontier_repeat_report_matches_brute_force(spark):
     want = {d: (int(n), int(new.get(d, 0))) for d, n in f["day"].value_counts().items()}
     got = {r["day"]: (r["messages"], r["new_uris"]) for r in crawl.frontier_repeat_report(spark, data_dir("odd")).collect()}
     assert got == want
+
+
+def _plain_priority_crawl(spark, last_round, take):
+    """(uri, round, links, status) of a crawl kept in python dicts."""
+    replies = spark.read.parquet(f"{data_dir(SMALL)}/api_replies.parquet")
+    used = {r["user_id"]: r for r in crawl.rp.used_calls(replies).collect()}
+    visited, links, want = set(table("visited_uris")["uri"]), Counter(), []
+    chosen = sorted(set(table("seed_ids")["seed_id"]))
+    for r in range(last_round + 1):
+        before = Counter(links)
+        for i in chosen:
+            call = used.get(i)
+            ok = call is not None and bool(call["p_valid"]) and bool(call["f_valid"])
+            want.append((f"sn://id{i}", r, before[i] if r else 0, "ok" if ok else "error"))
+            links.update(call["f_friends"] if ok else [])
+        visited |= {f"sn://id{i}" for i in chosen}
+        waiting = sorted((-n, i) for i, n in links.items() if f"sn://id{i}" not in visited)
+        chosen = [i for _, i in waiting[:take(len(waiting))]]
+        if not chosen:
+            break
+    return sorted(want)
+
+
+@pytest.mark.parametrize("capacity", [None, 7])
+def test_priority_crawl_fetches_the_most_linked_first(spark, tmp_path, capacity):
+    run = str(tmp_path / "crawl")
+    crawl.priority_crawl_job(spark, data_dir(SMALL), last_round=1, capacity=capacity, run_dir=run)
+    out = crawl.priority_crawl_job(spark, data_dir(SMALL), capacity=capacity, run_dir=run)  # goes on after round 1
+    got = sorted((r["uri"], r["round"], r["links"], r["status"]) for r in out.collect())
+    want = _plain_priority_crawl(spark, 5, lambda n: min(-(-n // 2), capacity or n))
+    assert got == want
+    assert len({uri for uri, *_ in got}) == len(got)
+
+
+def test_first_of_a_queue_with_ties(spark, tmp_path):
+    rows = [(i, n) for i, n in enumerate([1, 5, 5, 5, 2, 900, 1, 1, 4])]
+    queue = priority.store_queue(spark.createDataFrame(rows, "id long, links long"), str(tmp_path / "queue"))
+    order = [i for i, _ in sorted(rows, key=lambda x: (-x[1], x[0]))]
+    for capacity in range(len(rows) + 2):
+        assert sorted(r["id"] for r in priority.take_first(queue, 1.0, capacity).collect()) == sorted(order[:capacity])
+    assert priority.take_first(queue.limit(0)).count() == 0
