@@ -87,3 +87,9 @@ def approx_distinct_fetched_uris_batch(spark: SparkSession, tables_dir: str, dur
 
 def approx_top_fetched_uris_job(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
     return sk.heavy_hitters(Tables(spark, tables_dir).fetch_log, "uri", share)
+
+
+def frontier_wait_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long queued profiles wait until they are fetched, per day, and how many are fetched at all."""
+    t = Tables(spark, tables_dir)
+    return mo.wait_report(mo.first_answers(t.frontier_log, t.fetch_log))
