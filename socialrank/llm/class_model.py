@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from socialrank.llm.words import chunks, mixed, read_words, settled
@@ -203,24 +203,76 @@ def _classes_by_neighbours(docs: DataFrame, classed: np.ndarray, classes: np.nda
     return pairs.groupBy("word").agg(F.collect_list(F.struct("near", "n")).alias("near")).mapInArrow(choose, "word long, class long")
 
 
-def _count_classes(docs: DataFrame, held: np.ndarray, classes: np.ndarray, number: int) -> np.ndarray:
-    """How often each class follows another, among ``held`` words; others count only as what stands before."""
-    own_class = np.append(classes, number - 1)
+def _far_words(
+    held: np.ndarray, classes: np.ndarray, words: np.ndarray, bounds: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, dict[str, pa.ListArray]]:
+    """The class before each word and its own, -1 for words that tasks don't hold, and what is left to look up.
+
+    Those are each text's ``far`` words, with the classes ``before`` and ``after`` them, and pairs of far words
+    that follow each other, ``first`` and ``second``.
+    """
+    near = np.append(classes, -1)[_places(held, np.concatenate([END, words, END]))]  # a text follows an end
+    own = near[1:-1]
+    far = own < 0
+    at = np.flatnonzero(far)
+    pairs = np.flatnonzero(far[:-1] & far[1:])
+
+    def lists(places: np.ndarray, values: np.ndarray) -> pa.ListArray:
+        return pa.ListArray.from_arrays(pa.array(np.searchsorted(places, bounds).astype(np.int32)), pa.array(values))
+
+    return near[:-2], own, {
+        "far": lists(at, words[at].view(np.int64)),
+        "before": lists(at, near[at].astype(np.int16)),
+        "after": lists(at, near[at + 2].astype(np.int16)),
+        "first": lists(pairs, words[pairs].view(np.int64)),
+        "second": lists(pairs, words[pairs + 1].view(np.int64)),
+    }
+
+
+#: Columns of ``_far_words``.
+FAR = "far array<bigint>, before array<smallint>, after array<smallint>, first array<bigint>, second array<bigint>"
+
+
+def _look_up(texts: DataFrame, words: DataFrame, *keep: str) -> tuple[DataFrame, DataFrame]:
+    """The far words of ``texts`` with what ``words`` says of them, and the classes of pairs of far words.
+
+    Nulls stand for words that ``words`` doesn't have.
+    """
+    far = texts.select(*keep, F.inline(F.arrays_zip("far", "before", "after"))).withColumnRenamed("far", "word")
+    pairs = texts.select(*keep, F.inline(F.arrays_zip("first", "second")))
+    for end in ("first", "second"):
+        known = words.select(F.col("word").alias(end), F.col("class").alias(f"{end}_class"))
+        pairs = pairs.join(known, end, "left").drop(end)
+    return far.join(words, "word", "left"), pairs
+
+
+def _count_classes(docs: DataFrame, words: DataFrame, held: np.ndarray, classes: np.ndarray, number: int) -> np.ndarray:
+    """How often each class follows another; classes of words that tasks don't hold are looked up in ``words``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(number * number, np.int64)
+        names = ["far", "before", "after", "first", "second", "held"]
         for batch in batches:
-            for words, _ in _tokens(batch["text"]):
-                places = _places(held, words)
-                own = own_class[places]
-                before = np.concatenate([own_class[_places(held, END)], own[:-1]])
-                total += np.bincount((before * number + own)[places < len(held)], minlength=number * number)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], names=["pair", "n"])
-
-    found = docs.select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    table = np.zeros(number * number)
-    table[found["pair"].to_numpy()] = found["n"].to_numpy()
-    return table.reshape(number, number)
+            for tokens, _ in _tokens(batch["text"]):
+                before, own, far = _far_words(held, classes, tokens, np.array([0, len(tokens)]))
+                total += np.bincount((before * number + own)[(before >= 0) & (own >= 0)], minlength=number * number)
+                yield pa.RecordBatch.from_arrays([*far.values(), pa.array([[]], pa.list_(pa.int64()))], names=names)
+        *_, none = _far_words(held, classes, np.zeros(0, np.uint64), np.array([0, 0]))
+        yield pa.RecordBatch.from_arrays([*none.values(), pa.array([total.tolist()], pa.list_(pa.int64()))], names=names)
+
+    texts = settled(docs.select("text").mapInArrow(count, f"{FAR}, held array<bigint>"))
+    far, pairs = _look_up(texts, words.select("word", "class"))
+    sides = F.array(
+        F.when(F.col("before") >= 0, F.col("before") * F.lit(number) + F.col("class")),
+        F.when(F.col("after") >= 0, F.col("class") * F.lit(number) + F.col("after")),
+    )
+    links = far.select(F.explode(sides).alias("pair")).unionByName(
+        pairs.select((F.col("first_class") * F.lit(number) + F.col("second_class")).alias("pair"))
+    )
+    links = links.where("pair is not null").groupBy("pair").agg(F.count(F.lit(1)).alias("n"))
+    held_links = texts.select(F.posexplode("held").alias("pair", "n")).groupBy("pair").agg(F.sum("n").alias("n"))
+    found = links.unionByName(held_links).toArrow()
+    return np.bincount(found["pair"].to_numpy(), found["n"].to_numpy(), number * number).reshape(number, number)
 
 
 def fit_class_model(docs: DataFrame) -> ClassModel:
@@ -246,13 +298,15 @@ def fit_class_model(docs: DataFrame) -> ClassModel:
     sums = words.groupBy("class").agg(F.sum("n").alias("sum"))
     words = settled(words.join(F.broadcast(sums), "class").select("word", "n", "class", F.log10(F.col("n") / F.col("sum")).alias("odds")))
 
-    top = words.orderBy(F.desc("n"), "word").limit(HELD).toArrow()
+    # the end of a text is always held, so that words beside it need no other text
+    is_end = F.col("word") == int(END.view(np.int64)[0])
+    top = words.orderBy(F.desc(is_end), F.desc("n"), "word").limit(HELD).toArrow()
     order = np.argsort(top["word"].to_numpy().view(np.uint64))
     held, n, own, odds = (top[c].to_numpy()[order] for c in ("word", "n", "class", "odds"))
     held = held.view(np.uint64)
     # what words seen once have is kept for those never seen
     unseen = (once + 1) / (tokens + 2)
-    transitions = _transitions(_count_classes(docs, held, own, number)) + np.log10(1 - unseen)
+    transitions = _transitions(_count_classes(docs, words, held, own, number)) + np.log10(1 - unseen)
     return ClassModel(words, tokens, distinct, held, n, own, odds, transitions, float(np.log10(unseen / (distinct + 1))))
 
 
@@ -266,55 +320,43 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     parts, last = model._replace(words=None), len(model.transitions) - 1
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        alone = np.append(np.log10(parts.counts + 0.5), 0)
-        within, own_class = np.append(parts.odds, 0), np.append(parts.classes, last)
+        alone, within = np.append(np.log10(parts.counts + 0.5), 0), np.append(parts.odds, 0)
         for batch in batches:
-            columns: list[list] = [[], [], [], []]
-            others, befores, sizes = [], [], [0]
+            row = 0
             for words, bounds in _tokens(batch["text"]):
-                places = _places(parts.held, words)
-                held = places < len(parts.held)
-                classes = own_class[places]
-                before = np.concatenate([own_class[_places(parts.held, END)], classes[:-1]])
-                sums = (np.ones(len(words), np.int64), held.astype(np.int64), alone[places],
-                        (parts.transitions[before, classes] + within[places]) * held)
-                for column, values in zip(columns, sums, strict=True):
-                    column.append(np.add.reduceat(values, bounds[:-1]))
-                far = np.append(0, np.cumsum(~held))
-                sizes.append(far[bounds[1:]] + sum(map(len, others)))
-                others.append(words[~held])
-                befores.append(before[~held])
-            lists = pa.ListArray.from_arrays(
-                pa.array(np.hstack(sizes).astype(np.int32)),
-                pa.StructArray.from_arrays(
-                    [pa.array(np.concatenate([*others, np.zeros(0, np.uint64)]).view(np.int64)),
-                     pa.array(np.concatenate([*befores, np.zeros(0, np.int64)]))],
-                    names=["word", "before"],
-                ),
-            )
-            kinds = (np.int64, np.int64, float, float)
-            sums = [pa.array(np.concatenate([*c, np.zeros(0, k)]).astype(k)) for c, k in zip(columns, kinds, strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], *sums, lists], names=["doc_id", "n_tokens", "n_known", "base", "classed", "others"]
-            )
+                before, own, far = _far_words(parts.held, parts.classes, words, bounds)
+                places, held = _places(parts.held, words), own >= 0
+                steps = np.where(held & (before >= 0), parts.transitions[before, own], 0)
+                sums = [np.add.reduceat(x, bounds[:-1]) for x in
+                        (np.ones(len(words), np.int64), held.astype(np.int64), alone[places], steps + within[places])]
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"].slice(row, len(bounds) - 1), *map(pa.array, sums), *far.values()],
+                    names=["doc_id", "n_tokens", "n_known", "base", "classed", *far],
+                )
+                row += len(bounds) - 1
 
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, n_tokens long, n_known long, base double, classed double, others array<struct<word:bigint,before:bigint>>"
+    schema = f"doc_id {kind}, n_tokens long, n_known long, base double, classed double, {FAR}"
     # row numbers have to stay as they are once given, so the rows are written first
     rows = settled(docs.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()))
-    others = rows.select("row", F.inline("others")).groupBy("row", "word", "before").agg(F.count(F.lit(1)).alias("times"))
-    others = others.join(model.words, "word", "left")
+    far, pairs = _look_up(rows, model.words, "row")
     steps = F.array(*[F.lit(x) for x in model.transitions.ravel().tolist()])
-    step = F.get(steps, (F.col("before") * (last + 1) + F.col("class")).cast("int"))
-    n, times = F.coalesce("n", F.lit(0)), F.col("times")
-    others = others.groupBy("row").agg(
-        F.sum(times * F.log10(n + 0.5)).alias("alone"),
-        F.sum(times * F.coalesce(step + F.col("odds"), F.lit(model.unseen))).alias("within"),
-        F.sum(F.when(n > 0, times).otherwise(0)).alias("seen"),
-    )
+
+    def step(before: Column, after: Column) -> Column:
+        return F.get(steps, (before * F.lit(last + 1) + after).cast("int"))
+
+    # words never seen have no class: after them, classes are as likely as after the last one
+    n, own = F.coalesce("n", F.lit(0)), F.coalesce("class", F.lit(last))
+    here = F.when(F.col("n").isNull(), F.lit(model.unseen)).otherwise(
+        F.col("odds") + F.when(F.col("before") >= 0, step(F.col("before"), own)).otherwise(0.0))
+    following = F.when(F.col("after") >= 0, step(own, F.col("after"))).otherwise(0.0)
+    others = far.select("row", F.log10(n + 0.5).alias("alone"), (here + following).alias("within"), (n > 0).cast("long").alias("seen"))
+    between = F.coalesce(step(F.coalesce("first_class", F.lit(last)), F.col("second_class")), F.lit(0.0))
+    others = others.unionByName(pairs.select("row", F.lit(0.0).alias("alone"), between.alias("within"), F.lit(0).cast("long").alias("seen")))
+    others = others.groupBy("row").agg(*[F.sum(c).alias(c) for c in ("alone", "within", "seen")])
     all_odds = float(np.log10(model.tokens + 0.5 * (model.distinct + 1)))
-    return rows.drop("others").join(others, "row", "left").select(
+    return rows.select("row", "doc_id", "n_tokens", "n_known", "base", "classed").join(others, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_known") + F.coalesce("seen", F.lit(0))).alias("n_known"),

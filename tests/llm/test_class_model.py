@@ -41,3 +41,17 @@ def test_unseen_words_cost_more_than_any_seen_one(spark):
     got = {r.doc_id: r for r in score_texts(asked, fit_class_model(docs)).collect()}
     assert got[2].score < got[1].score < 0 and got[3].score < 0
     assert [got[i].n_known for i in (1, 2, 3)] == [2, 1, 1]
+
+
+def test_words_that_tasks_do_not_hold_tell_their_class_too(spark, monkeypatch):
+    monkeypatch.setattr(class_model, "CLASSED", 10)
+    monkeypatch.setattr(class_model, "CLASSES", 5)
+    rng = random.Random(7)
+    docs = spark.createDataFrame([(i, _text(rng) + (" unseen noun59" if i > 180 else "")) for i in range(200)], "doc_id long, text string")
+    scores = []
+    for held in (1 << 16, 20, 1):
+        monkeypatch.setattr(class_model, "HELD", held)
+        rows = score_texts(docs, fit_class_model(docs.where("doc_id < 150"))).collect()
+        scores.append({r.doc_id: r.score for r in rows})
+    for other in scores[1:]:
+        assert all(math.isclose(other[i], scores[0][i], rel_tol=1e-9) for i in scores[0])
