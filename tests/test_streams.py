@@ -99,3 +99,23 @@ def test_live_fetch_survives_failing_and_hanging_requests(spark):
 
     got = {r.user_id: r.status for r in fetch_live(frontier, transport, timeout_s=2.0).collect()}
     assert got == {1: FAILED, 2: NO_ANSWER, 3: 200}
+
+
+def test_live_requests_are_spread_and_do_not_wait_for_one_that_hangs(spark):
+    def transport(user_id, endpoint, url):
+        if user_id == 0:
+            time.sleep(6)
+        return 200, "{}"
+
+    parts = spark.conf.get("spark.sql.shuffle.partitions")
+    frontier = spark.range(40).selectExpr("id entry_seq", "concat('sn://id', id) uri").coalesce(1)
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
+        assert fetch_live(frontier, transport).rdd.getNumPartitions() == 4
+        spark.conf.set("spark.sql.shuffle.partitions", "1")
+        got = fetch_live(frontier, transport, batch_size=2, timeout_s=2.0).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+    assert len(got) == 80 and {r.user_id for r in got if r.status == NO_ANSWER} == {0}
+    given_up = min(r.replied_ts for r in got if r.user_id == 0)
+    assert all(r.replied_ts < given_up for r in got if r.user_id != 0)
