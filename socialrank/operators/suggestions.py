@@ -7,6 +7,12 @@ from pyspark.sql import functions as F
 
 from socialrank.operators.graph import materialize
 
+#: Users with more friends than this have their candidates counted by several tasks.
+MANY_FRIENDS = 5000
+
+#: Pairs of users that a task counts in memory.
+PAIRS_A_TASK = 500_000
+
 
 def suggest_friends(profiles: DataFrame, k: int = 10) -> DataFrame:
     """For each user of ``profiles`` (id, name, friends), the ``k`` users whom most of their friends list.
@@ -28,20 +34,28 @@ def suggest_friends(profiles: DataFrame, k: int = 10) -> DataFrame:
         lists.select(F.col("id").alias("friend"), F.size("friends").alias("length")), "friend")
     load, seen = materialize(load.select("friend", (F.col("users") * F.col("length")).alias("pairs")),
                              F.sum("pairs").alias("pairs"))
+    tasks = (seen["pairs"] or 0) // PAIRS_A_TASK + 1
     share = max(1, (seen["pairs"] or 0) // int(lists.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     # at most one friend for each task can exceed a task's share, so this is small enough to broadcast
     hot = F.broadcast(load.where(F.col("pairs") > share).select(
         "friend", F.ceil(F.col("pairs") / share).cast("int").alias("pieces")))
     pieces = F.coalesce("pieces", F.lit(1))
-    users = listed.join(hot, "friend", "left").select("id", "friend", F.pmod(F.xxhash64("id"), pieces).cast("int").alias("piece"))
     served = lists.select(F.col("id").alias("friend"), "friends").join(hot, "friend", "left").select(
         "friend", "friends", F.explode(F.sequence(F.lit(0), pieces - 1)).alias("piece"))
 
-    through = users.join(served, ["friend", "piece"]).select("id", F.explode("friends").alias("suggested_id"), F.lit(1).alias("one"))
-    # a user's own friends join the count as zeros that mark them, which saves a second join
-    known = listed.select("id", F.col("friend").alias("suggested_id"), F.lit(0).alias("one"))
-    counts = through.where("id != suggested_id").unionByName(known).groupBy("id", "suggested_id").agg(
-        F.sum("one").alias("shared"), F.min("one").alias("unknown"))
+    def count(some: DataFrame, *, whole: bool) -> DataFrame:
+        users = some.select("id", F.explode("friends").alias("friend")).join(hot, "friend", "left").select(
+            "id", "friend", F.pmod(F.xxhash64("id"), pieces).cast("int").alias("piece"))
+        through = users.join(served, ["friend", "piece"]).select("id", "friends", F.lit(1).alias("one"))
+        # a user's own friends join the count as zeros that mark them, which saves a second join
+        through = through.unionByName(some.select("id", "friends", F.lit(0).alias("one")))
+        # lists that move whole take a fraction of the room of their pairs, which are then counted where they are
+        through = through.repartition(tasks, "id") if whole else through
+        pairs = through.select("id", F.explode("friends").alias("suggested_id"), "one").where("id != suggested_id")
+        return pairs.groupBy("id", "suggested_id").agg(F.sum("one").alias("shared"), F.min("one").alias("unknown"))
+
+    few = F.size("friends") <= MANY_FRIENDS
+    counts = count(lists.where(few), whole=True).unionByName(count(lists.where(~few), whole=False))
     best = Window.partitionBy("id").orderBy(F.desc("shared"), "suggested_id")
     top = counts.where("unknown = 1").withColumn("position", F.row_number().over(best)).where(F.col("position") <= k)
     names = lists.select(F.col("id").alias("suggested_id"), F.col("name").alias("suggested_name"))

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+from socialrank.operators import suggestions
 from socialrank.operators.suggestions import suggest_friends
 
 
@@ -29,3 +30,14 @@ def test_suggestions_with_a_hub_nulls_and_repeats(spark):
 
 def test_no_profiles_give_no_suggestions(spark):
     assert suggest_friends(spark.createDataFrame([], "id long, name string, friends array<long>")).count() == 0
+
+
+def test_candidates_counted_by_several_tasks_are_the_same(spark, monkeypatch):
+    draw = random.Random(5)
+    rows = [(u, f"user {u}", [draw.randrange(90) for _ in range(draw.randrange(12))]) for u in range(80)]  # made-up users
+    profiles = spark.createDataFrame(rows, "id long, name string, friends array<long>")
+    got = []
+    for many in (5000, 5, 0):
+        monkeypatch.setattr(suggestions, "MANY_FRIENDS", many)
+        got.append(sorted(map(tuple, suggest_friends(profiles, 3).collect())))
+    assert got[0] and got[1] == got[0] and got[2] == got[0]
