@@ -1,83 +1,54 @@
-"""The visited set as keyed state of a stream: each URI is looked up where it is kept.
+"""The visited set as state of a stream: a micro-batch looks up only the URIs and fetches that it names.
 
-A micro-batch touches only the URIs that it names, so its cost doesn't grow with the number of URIs
-visited before.  URIs are spread over a fixed number of places, each of which keeps a map of
-its URIs in the stream's state store.
+A streaming aggregate keeps one row for each URI and each fetch that the stream ever named.  In update
+mode it passes on only the rows that a micro-batch touched, so the cost of a micro-batch doesn't grow with
+the number of URIs visited before.  The fetches themselves pass beside it, to be joined with what it found.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from functools import reduce
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-from socialrank.functions.ids import DEFAULT_PREFIX
+from socialrank.functions.ids import DEFAULT_PREFIX, profile_uri
 from socialrank.operators.frontier import MARKING_STATUSES, extract_outlinks
 
-#: Marks and links that go to the visited set; marks have no fetch_seq.
-EVENT = "place int, uri string, fetch_seq long, src long, dst long"
 
-#: Places that URIs are spread over.  It is part of the state's layout and can't change for a running stream.
-PLACES = 1024
+def _named(rows: DataFrame, kind: str, fetch_seq, uri, marked) -> DataFrame:
+    return rows.select(F.lit(kind).alias("kind"), F.lit(fetch_seq).cast("long").alias("fetch_seq"),
+                       F.lit(uri).cast("string").alias("uri"), F.lit(marked).alias("marked"))
 
-#: Places of each URI, which share the links to it, so that a URI that very many link to doesn't fill one task.
-SHARED_BY = 4
 
+def look_up_visits(fetches: DataFrame, visited: DataFrame | None = None, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+    """The streamed ``fetches``, and what is known of the fetches and URIs that they name.
 
-def _place(uri: str, copy) -> F.Column:
-    return F.pmod(F.xxhash64(uri, copy), F.lit(PLACES)).cast("int").alias("place")
-
-
-def mark_events(uris: DataFrame) -> DataFrame:
-    """One mark for each place of every row's ``uri``."""
-    marks = uris.select("uri", F.explode(F.sequence(F.lit(0), F.lit(SHARED_BY - 1))).alias("copy"))
-    nothing = F.lit(None).cast("long")
-    return marks.select(_place("uri", F.col("copy")), "uri", nothing.alias("fetch_seq"), nothing.alias("src"), nothing.alias("dst"))
-
-
-def visit_events(fetches: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
-    """The marks and links of ``fetches``, each sent to where its URI is kept."""
-    links = extract_outlinks(fetches, prefix)
-    copy = F.pmod(F.col("fetch_seq"), F.lit(SHARED_BY)).cast("int")
-    links = links.select(_place("uri", copy), "uri", "fetch_seq", "src", "dst")
-    return links.unionByName(mark_events(fetches.where(F.col("status").isin(*MARKING_STATUSES))))
-
-
-class VisitedSet(StatefulProcessor):
-    """Keeps the URIs of marks, and passes on marks that are new and links to URIs without an earlier mark.
-
-    A link may come before the mark of its own micro-batch; ``unvisited_links`` leaves it out.
+    Rows of kind 'fetch' have ``times``, how often a fetch_seq was delivered so far, and rows of kind 'uri' have ``marked``,
+    whether a fetch or a row of ``visited`` (uri), a stream too, marked the URI so far.  Other rows are the fetches.
     """
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.uris = handle.getMapState("uris", "uri string", "kept boolean")
-
-    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
-        for uri in initialState["uri"]:
-            self.uris.updateValue((uri,), (True,))
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        for batch in rows:
-            known = {uri for uri in batch["uri"].unique() if self.uris.containsKey((uri,))}
-            fresh = batch[~batch["uri"].isin(known)]
-            for uri in fresh.loc[fresh["fetch_seq"].isna(), "uri"].unique():
-                self.uris.updateValue((uri,), (True,))
-            yield fresh
-
-    def close(self) -> None:
-        pass
-
-
-def look_up_visits(events: DataFrame, visited: DataFrame | None = None) -> DataFrame:
-    """The streamed ``events`` that concern URIs not marked before; ``visited`` (uri) is marked at the stream's start."""
-    first = mark_events(visited).select("place", "uri").groupBy("place") if visited is not None else None
-    return events.groupBy("place").transformWithStateInPandas(VisitedSet(), EVENT, "Append", "None", first)
-
-
-def unvisited_links(events: DataFrame) -> DataFrame:
-    """The links (fetch_seq, src, dst, uri) of one micro-batch of ``look_up_visits`` that no mark of the same batch concerns."""
-    marks = events.where("fetch_seq is null").select("uri")
-    return events.where("fetch_seq is not null").join(marks, "uri", "left_anti").select("fetch_seq", "src", "dst", "uri")
+    friends = fetches.where("status = 'ok'").select(F.explode("profile.friends").alias("dst"))
+    named = [
+        _named(fetches, "fetch", F.col("fetch_seq"), None, False),
+        _named(fetches.where(F.col("status").isin(*MARKING_STATUSES)), "uri", None, F.col("uri"), True),
+        _named(friends, "uri", None, profile_uri("dst", prefix), False),
+    ]
+    if visited is not None:
+        named.append(_named(visited, "uri", None, F.col("uri"), True))
+    known = reduce(DataFrame.unionByName, named).groupBy("kind", "fetch_seq", "uri").agg(
+        F.max("marked").alias("marked"), F.count(F.lit(1)).alias("times"))
+    return known.unionByName(fetches.select("fetch_seq", "status", "profile"), allowMissingColumns=True)
+
+
+def unvisited_links(found: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+    """The links (fetch_seq, src, dst, uri) of one micro-batch of ``look_up_visits`` to URIs never marked.
+
+    A fetch counts at its first delivery only: one whose deliveries are all in this micro-batch.
+    """
+    fetches = found.where("kind is null").groupBy("fetch_seq").agg(
+        F.count(F.lit(1)).alias("here"), F.first(F.struct("status", "profile")).alias("f"))
+    before = found.where("kind = 'fetch'").select(F.col("fetch_seq").alias("_seq"), "times")
+    fresh = fetches.join(before, F.col("fetch_seq").eqNullSafe(F.col("_seq")) & (F.col("here") == F.col("times")), "left_semi")
+    links = extract_outlinks(fresh.select("fetch_seq", "f.*"), prefix)
+    return links.join(found.where("kind = 'uri' and marked").select("uri"), "uri", "left_anti").select(
+        "fetch_seq", "src", "dst", "uri")

@@ -51,3 +51,15 @@ def test_cost_of_a_micro_batch_stays_level(spark, tmp_path):
     assert sorted((r.fetch_seq, r.src, r.dst) for r in got.collect()) == sorted(want)
     assert len(bytes_read) == BATCHES
     assert sum(bytes_read[-5:]) < 1.5 * sum(bytes_read[2:7]), bytes_read
+
+
+def test_visits_are_looked_up_without_python(spark, tmp_path):
+    """Python workers would ask the state for one URI at a time, which takes most of a large micro-batch."""
+    topic, out, checkpoint = (str(tmp_path / x) for x in ("topic", "out", "checkpoint"))
+    fetches = [(1, f"{DEFAULT_PREFIX}1", None, "ok", (1, "made up", [1, 2, 3], "{}"), None)]
+    storage.publish(spark.createDataFrame(fetches, schemas.FETCH), topic, "0")
+    job = NewLinkJob(spark, topic, spark.createDataFrame([(f"{DEFAULT_PREFIX}2",)], "uri string"), out)
+    query = job.start(checkpoint)
+    query.awaitTermination()
+    assert {s["operatorName"] for p in query.recentProgress for s in p["stateOperators"]} == {"stateStoreSave"}
+    assert [tuple(r) for r in job.links().collect()] == [(1, 1, 3, f"{DEFAULT_PREFIX}3")]
