@@ -121,24 +121,31 @@ def topic_authority(
     r(v) = α·p(v) + (1 − α)·Σ r(u)/out(u) over users u mentioning v, where p(v) is the share of the
     query's ``scores`` (query_id, doc_id, score) on posts by v.  Each round passes on what the last
     one added, along one more mention, until it adds no more than ``rel_tol`` of any user's
-    authority.  Returns (query_id, user_id, authority) for users with any.
+    authority.  Users whom nobody mentions keep what they start with, so rounds leave them out.
+    Returns (query_id, user_id, authority) for users with any.
     """
+    mentions = _checkpoint(mention_edges(posts).where("src is not null"))
+    mentioned = mentions.select(F.col("dst").alias("id"), F.lit(True).alias("mentioned")).distinct()
     authors = distinct_posts(posts, F.col("id").alias("doc_id"), F.col("user.id").alias("id")).where("id is not null")
     own = scores.join(authors, "doc_id").groupBy("query_id", "id").agg(F.sum("score").alias("own"))
+    own = _checkpoint(own.join(mentioned, "id", "left"))  # scores are costly and used twice
     total = own.groupBy("query_id").agg(F.sum("own").alias("total"))
-    start = own.join(total, "query_id").select("query_id", "id", (F.lit(alpha) * F.col("own") / F.col("total")).alias("added"))
-    ranks = _checkpoint(start.withColumn("rank", F.col("added")))
-    mentions = mention_edges(posts).where("src is not null")
+    start = own.join(total, "query_id").select(
+        "query_id", "id", (F.lit(alpha) * F.col("own") / F.col("total")).alias("added"), "mentioned")
+    sent, ranks = start, start.where("mentioned").select("query_id", "id", F.col("added").alias("rank"))
     edges = PartitionedEdges(weighted_edges(mentions))
     while True:  # ends, as every round adds (1 - alpha) of what the last one did at most
-        more = edges.spread(ranks.where("added > 0").drop("rank"), "added", by=("query_id",)).select(
+        more = edges.spread(sent.where("added > 0").select("query_id", "id", "added"), "added", by=("query_id",)).select(
             "query_id", F.col("dst").alias("id"), (F.lit(1 - alpha) * F.col("s")).alias("added"))
         both = ranks.withColumn("added", F.lit(0.0)).unionByName(more.withColumn("rank", F.col("added")))
-        ranks, seen = materialize(
+        sent, seen = materialize(
             both.groupBy("query_id", "id").agg(F.sum("added").alias("added"), F.sum("rank").alias("rank")),
             F.max(F.col("added") / F.col("rank")).alias("most"))
+        ranks = sent.select("query_id", "id", "rank")
         if seen["most"] is None or seen["most"] <= rel_tol:
-            return ranks.select("query_id", F.col("id").alias("user_id"), F.col("rank").alias("authority"))
+            break
+    alone = start.where("mentioned is null").select("query_id", "id", F.col("added").alias("rank"))
+    return ranks.unionByName(alone).select("query_id", F.col("id").alias("user_id"), F.col("rank").alias("authority"))
 
 
 def post_authority(posts: DataFrame, authority: DataFrame) -> DataFrame:

@@ -204,5 +204,6 @@ def search_profiles_job(spark: SparkSession, tables_dir: str, k: int = 50, index
 
 def topic_authority_job(spark: SparkSession, tables_dir: str, alpha: float = 0.1) -> DataFrame:
     """Per search query, the authority that users draw from the authors of matching posts."""
-    scores = Index(spark, tables_dir).scores()
-    return mn.topic_authority(scores, Tables(spark, tables_dir).posts, alpha)
+    t = Tables(spark, tables_dir)
+    idf, vectors = text_index(spark, Index(spark, tables_dir).posts, work_path(spark, "topic_index", unique=True))
+    return mn.topic_authority(sx.cosine_scores(sx.query_vectors(t.search_queries, idf), vectors), t.posts, alpha)

@@ -9,6 +9,7 @@ import pytest
 import regex
 
 from socialrank import schemas
+from socialrank.operators import mentions
 from socialrank.operators.frontier import never_fetched
 from socialrank.operators.mentions import topic_authority
 from socialrank.plans import crawl, graph, search
@@ -79,6 +80,24 @@ def test_topic_authority_follows_mentions(spark):
     assert got == pytest.approx(want, rel=1e-3)
 
 
+def test_topic_authority_rounds_hold_only_mentioned_users(spark, monkeypatch):
+    # made-up posts: 10 and 30 mention 20
+    posts = [(1, 10, [20]), (2, 20, []), (3, 30, [20])]
+    posts = spark.createDataFrame([(i, "", (u, "n"), ([(m, "n") for m in ms],), NOON) for i, u, ms in posts], schemas.POSTS)
+    scores = spark.createDataFrame([(1, 1, 0.5), (1, 2, 0.25), (1, 3, 0.25)], "query_id long, doc_id long, score double")
+    held, materialize = [], mentions.materialize
+
+    def watched(df, *metrics):
+        out = materialize(df, *metrics)
+        held.append([r.id for r in out[0].collect()])
+        return out
+
+    monkeypatch.setattr(mentions, "materialize", watched)
+    got = {r.user_id: r.authority for r in topic_authority(scores, posts).collect()}
+    assert got == pytest.approx({10: 0.05, 20: 0.025 + 0.9 * 0.075, 30: 0.025})
+    assert held and all(ids == [20] for ids in held)
+
+
 def test_messages_come_back_whole_or_not_at_all(spark):
     # made-up records with odd text, nulls and empty values
     records = [
