@@ -7,11 +7,13 @@ from pyspark.sql import types as T
 
 from socialrank import schemas
 from socialrank.functions.ids import DEFAULT_PREFIX
+from socialrank.operators import fetch
 from socialrank.operators.fetch import FAILED, NO_ANSWER, PROFILE_FIELDS, build_requests, fetch_live
+from socialrank.operators.replies import used_calls
 from socialrank.plans import streams
 from socialrank.sources import storage
-from socialrank.streaming import monitors
-from socialrank.streaming.jobs import IngestJob, ParseJob
+from socialrank.streaming import jobs, monitors
+from socialrank.streaming.jobs import FetchJob, IngestJob, ParseJob
 
 from .conftest import data_dir
 
@@ -59,24 +61,52 @@ def test_window_monitor_counts_rows_days_late(spark, tmp_path):
     assert got == {5: 1, 10: 2, 11: 1}
 
 
-def test_crawl_runs_until_nothing_is_left(spark, tmp_path):
-    """A chain of made-up friends: each profile links to the next, and some back."""
-    friends = {n: [n + 1, max(n - 1, 1), 1] for n in range(1, 6)} | {6: []}
-    tables = tmp_path / "tables"
+def made_up_replies(spark, friends, slow=()):
+    """Two replies per made-up user; those of users in ``slow`` took five seconds."""
     replies = [
-        (2 * n + k, n, endpoint, 200, body, 5)
+        (2 * n + k, n, endpoint, 200, body, 5000 if n in slow else 5)
         for n, found in friends.items()
         for k, (endpoint, body) in enumerate([
             ("friends.get", '{"response":%s}' % found),
             ("users.get", '{"response":[{"id":%d,"first_name":"A","last_name":"B"}]}' % n)])
     ]
-    spark.createDataFrame(replies, "reply_id long, user_id long, endpoint string, status int, body string, latency_ms long") \
-        .withColumn("replied_ts", F.to_timestamp(F.lit("2026-03-01"))).write.parquet(str(tables / "api_replies.parquet"))
+    return spark.createDataFrame(
+        replies, "reply_id long, user_id long, endpoint string, status int, body string, latency_ms long"
+    ).withColumn("replied_ts", F.to_timestamp(F.lit("2026-03-01")))
+
+
+def test_crawl_runs_until_nothing_is_left(spark, tmp_path, monkeypatch):
+    """A chain of made-up friends: each profile links to the next, and some back."""
+    picked = []
+    for module in (fetch, jobs):  # replies are picked and validated once, however many passes the crawl takes
+        monkeypatch.setattr(module, "used_calls", lambda df: picked.append(df) or used_calls(df), raising=False)
+    friends = {n: [n + 1, max(n - 1, 1), 1] for n in range(1, 6)} | {6: []}
+    tables = tmp_path / "tables"
+    made_up_replies(spark, friends).write.parquet(str(tables / "api_replies.parquet"))
     spark.createDataFrame([(1, "x"), (1, "y")], "seed_id long, added_by string").withColumn(
         "added_ts", F.to_timestamp(F.lit("2026-03-01"))).write.parquet(str(tables / "seed_ids.parquet"))
     spark.createDataFrame([], schemas.VISITED).write.parquet(str(tables / "visited_uris.parquet"))
     got = [r.uri for r in streams.stream_crawl_job(spark, str(tables), work_dir=str(tmp_path / "work")).collect()]
     assert sorted(got) == [f"{DEFAULT_PREFIX}{n}" for n in friends]
+    assert len(picked) == 1
+
+
+def test_partial_batches_fetched_at_once_are_those_of_a_flush(spark, tmp_path):
+    replies = made_up_replies(spark, {n: [n + 1] for n in range(1, 12)}, slow=(5, 7))
+    topic = str(tmp_path / "topic")
+    flushed = FetchJob(spark, topic, replies, str(tmp_path / "flushed"), size=3)
+    at_once = FetchJob(spark, topic, used_calls(replies), str(tmp_path / "at_once"), size=3, picked=True, fetch_partial=True)
+    for part, users in enumerate((range(1, 8), range(8, 13))):
+        sent = spark.createDataFrame([(n, f"{DEFAULT_PREFIX}{n}") for n in users], "entry_seq long, uri string").select(
+            "*", F.to_timestamp(F.lit("2026-03-02")).alias("enqueued_ts"), F.lit(0).cast("long").alias("found_by"))
+        storage.publish(sent, topic, str(part))
+        flushed.start(str(tmp_path / "ckpt_flushed")).awaitTermination()
+        flushed.flush()
+        at_once.start(str(tmp_path / "ckpt_at_once")).awaitTermination()
+    got = {r.entry_seq: (r.batch_id, r.status) for r in at_once.outcomes().collect()}
+    assert [got[n] for n in (1, 4, 5, 7, 8, 12)] == [
+        (0, "ok"), (1, "timeout"), (1, "timeout"), (2, "timeout"), (3, "ok"), (4, "error")]
+    assert rows(at_once.outcomes()) == rows(flushed.outcomes())
 
 
 def test_requests_name_the_user_and_the_fields(spark):
